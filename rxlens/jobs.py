@@ -1,17 +1,280 @@
 """One job per report or check, each a function of (spark, data folder).
 
-Each job reads the tables it needs from the folder and returns a DataFrame;
-nothing is collected. Jobs that must write (refresh, upsert, quarantine) write
-under the checkpoint folder of the session or under a location given to them.
+Each job reads the tables it needs from the folder and returns a DataFrame.
+Jobs that must write (the fact build, refresh, upsert, quarantines) write under
+a location given to them, or else under a new folder inside the session's
+checkpoint folder, and return what they wrote, read back.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from rxlens.operators import approx as approx_ops
+from rxlens.operators import fact as fact_ops
+from rxlens.operators import freshness as fresh_ops
+from rxlens.operators import organisations as org_ops
+from rxlens.operators import quality as quality_ops
 from rxlens.operators import report as report_ops
+from rxlens.operators import scope as scope_ops
+from rxlens.operators import trends as trend_ops
+from rxlens.plans.graph import follow_links
+from rxlens.session import scratch_location
+from rxlens.sources import store as store_io
 from rxlens.workspace import Workspace
+from rxlens.functions.codes import strip_space
+
+
+def _raw_codes(ws: Workspace) -> DataFrame:
+    return ws.sources.raw_rx.select(F.col("bnf_code").alias("raw_code")).distinct()
+
+
+# --- fact build and dictionary lookups ------------------------------------------
+
+
+def raw_since_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw dispensing lines from January 2019 on, with the period parsed to a month."""
+    return fact_ops.since(Workspace(spark, data_dir).sources.raw_rx)
+
+
+def normalised_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw product code with its current code (one hop, trimmed)."""
+    ws = Workspace(spark, data_dir)
+    return fact_ops.normalised_codes(_raw_codes(ws), ws.sources.bnf_map)
+
+
+def cd_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Controlled-drug category of each distinct raw code, inherited from its generic."""
+    ws = Workspace(spark, data_dir)
+    return fact_ops.cd_categories(_raw_codes(ws), ws.sources.vmp)
+
+
+def chapter_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct chapter code and label pairs of the product dictionary."""
+    return fact_ops.chapter_list(Workspace(spark, data_dir).sources.bnf)
+
+
+def chapter_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chapter label of each distinct raw code; unknown chapters left out."""
+    ws = Workspace(spark, data_dir)
+    return fact_ops.chapter_assignment(_raw_codes(ws), ws.sources.bnf)
+
+
+def product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display name of each distinct raw (code, name) pair."""
+    ws = Workspace(spark, data_dir)
+    pairs = ws.sources.raw_rx.select(F.col("bnf_code").alias("raw_code"), F.col("bnf_name").alias("raw_name")).distinct()
+    return fact_ops.product_names(pairs, ws.sources.bnf)
+
+
+def generic_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derived generic code of each raw code and how many vmp rows list it."""
+    ws = Workspace(spark, data_dir)
+    return fact_ops.generic_codes(_raw_codes(ws), ws.sources.vmp)
+
+
+def build_prescribing_fact(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Build the monthly fact, write it partitioned by month, and return the stored rows."""
+    ws = Workspace(spark, data_dir)
+    store = store or scratch_location(spark, "store")
+    store_io.write_fact(ws.fact(), store)
+    return store_io.read_fact(spark, store)
+
+
+def prescribing_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly fact as a DataFrame, without writing it."""
+    return Workspace(spark, data_dir).fact()
+
+
+def fact_conservation_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw against fact totals per month, showing rows dropped or multiplied by joins."""
+    ws = Workspace(spark, data_dir)
+    return quality_ops.fact_conservation(fact_ops.since(ws.sources.raw_rx), ws.sources.bnf, ws.fact())
+
+
+def unmatched_chapter_rows(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Write raw lines dropped for an unknown chapter prefix to a quarantine table and return it."""
+    ws = Workspace(spark, data_dir)
+    rows = fact_ops.unmatched_chapter_lines(fact_ops.since(ws.sources.raw_rx), ws.sources.bnf)
+    location = quarantine or scratch_location(spark, "quarantine-unmatched-chapter")
+    store_io.materialise(rows, location)
+    return spark.read.format("parquet").load(location).select(*rows.columns)
+
+
+def dimension_key_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary and organisation keys occurring more than once."""
+    ws = Workspace(spark, data_dir)
+    s = ws.sources
+    return quality_ops.dimension_key_repeats(s.bnf, s.bnf_map, s.vmp, ws.ods)
+
+
+# --- store and freshness ----------------------------------------------------------
+
+
+def load_ods_mapping(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Replace the stored organisation table with the snapshot, dates reduced to dates."""
+    ws = Workspace(spark, data_dir)
+    store = store or scratch_location(spark, "store")
+    location = store_io.table_path(store, store_io.ODS_TABLE)
+    store_io.materialise(fresh_ops.load_ods_mapping(ws.ods), location)
+    return store_io.read_ods_mapping(spark, store)
+
+
+def refresh_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Rebuild the store when the newest landed month differs from the stored month."""
+    ws = Workspace(spark, data_dir)
+    store = store or scratch_location(spark, "store")
+    return fresh_ops.refresh_store(spark, ws.landing, ws.sources, ws.ods, store)
+
+
+def freshness_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the fact from current sources covers the newest landed month."""
+    ws = Workspace(spark, data_dir)
+    return fresh_ops.freshness_status(ws.landing, ws.fact())
+
+
+def latest_landed_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest month with a landed monthly CSV file, from file names only."""
+    return fresh_ops.latest_landed_month(Workspace(spark, data_dir).landing)
+
+
+def loaded_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last month of the fact as YYYYMM text."""
+    return fresh_ops.loaded_month(Workspace(spark, data_dir).fact())
+
+
+def landing_name_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month each landing object's name announces, and whether it counts."""
+    return fresh_ops.landing_name_months(Workspace(spark, data_dir).landing)
+
+
+def fact_month_upsert(
+    spark: SparkSession, data_dir: str, store: str, months: list[dt.date]
+) -> DataFrame:
+    """Rebuild only the listed months of a stored fact; other months stay as stored."""
+    ws = Workspace(spark, data_dir)
+    return fresh_ops.upsert_months(spark, ws.sources, store, months)
+
+
+# --- organisations ------------------------------------------------------------------
+
+
+def organisation_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing date and open or closed status of every organisation row."""
+    return org_ops.organisation_status(Workspace(spark, data_dir).ods)
+
+
+def successor_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed organisation to the successor credited with its dispensing."""
+    return Workspace(spark, data_dir).succession
+
+
+def open_org_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One display name per open organisation code."""
+    return Workspace(spark, data_dir).open_names
+
+
+def hierarchy_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions and care boards on offer, from open organisations."""
+    return org_ops.hierarchy_options(Workspace(spark, data_dir).status)
+
+
+def trust_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trusts on offer, labelled 'name (code)'."""
+    return org_ops.trust_options(Workspace(spark, data_dir).status)
+
+
+def scope_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes in scope with nothing selected: open organisations and what they absorbed."""
+    return Workspace(spark, data_dir).scope_all
+
+
+def predecessor_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successor to closed predecessor links within the data's history."""
+    ws = Workspace(spark, data_dir)
+    return org_ops.predecessor_edges(ws.status, ws.earliest)
+
+
+def successor_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow successor links to the organisation that finally carries each closed one."""
+    ws = Workspace(spark, data_dir)
+    links = ws.succession.select(F.col("predecessor").alias("src"), F.col("successor").alias("dst"))
+    walked = follow_links(links)
+    opened = org_ops.open_codes(ws.status).select(F.col("ods_code").alias("_open"))
+    out = walked.join(opened, walked["final"] == opened["_open"], "left")
+    return out.select(
+        F.col("start").alias("ods_code"), F.col("final").alias("final_code"), "hops", "cyclic",
+        F.col("_open").isNotNull().alias("final_is_open"),
+    )
+
+
+def code_map_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve every former product code through chains of code changes."""
+    ws = Workspace(spark, data_dir)
+    links = ws.sources.bnf_map.groupBy(F.col("former_bnf_code").alias("src")).agg(
+        F.max(strip_space("current_bnf_code")).alias("dst")
+    )
+    walked = follow_links(links)
+    return walked.select(F.col("start").alias("former_bnf_code"), F.col("final").alias("final_code"), "hops", "cyclic")
+
+
+def ods_successor_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organisation rows whose successor data cannot be followed cleanly."""
+    return quality_ops.ods_successor_validation(Workspace(spark, data_dir).ods)
+
+
+# --- the unselected report ------------------------------------------------------------
+
+
+def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last month of the fact."""
+    return report_ops.date_bounds(Workspace(spark, data_dir).fact())
+
+
+def default_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default ranking window: the last month and the three before it."""
+    return report_ops.default_window(report_ops.date_bounds(Workspace(spark, data_dir).fact()))
+
+
+def scoped_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows of hospitals in the unselected scope."""
+    ws = Workspace(spark, data_dir)
+    return ws.scoped(ws.fact())
+
+
+def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly items and cost of all current trusts and their predecessors."""
+    ws = Workspace(spark, data_dir)
+    return report_ops.monthly_totals(ws.scoped(ws.lines()))
+
+
+def product_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost and items per product, hospital, category and chapter in the default window."""
+    return Workspace(spark, data_dir).detail
+
+
+def labelled_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product detail credited to successors and shown by organisation name."""
+    return Workspace(spark, data_dir).labelled
+
+
+def product_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names, categories and chapters on offer as product filters."""
+    return report_ops.product_options(Workspace(spark, data_dir).labelled)
+
+
+def filtered_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per product name over the labelled detail."""
+    return Workspace(spark, data_dir).totals
+
+
+def trust_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct hospital display names in the unselected report."""
+    return report_ops.trust_count(Workspace(spark, data_dir).labelled)
 
 
 def top_by_cost(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -22,3 +285,149 @@ def top_by_cost(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 def top_by_items(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The n products with the most items in the default window, all current trusts."""
     return report_ops.top_products(Workspace(spark, data_dir).totals, n, "items")
+
+
+def trust_breakdown(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """Per-hospital rows of each top product by cost, unless the report shows one trust."""
+    ws = Workspace(spark, data_dir)
+    top = report_ops.top_products(ws.totals, n, "cost")
+    return report_ops.trust_breakdown(ws.labelled, top, report_ops.trust_count(ws.labelled), "cost")
+
+
+def controlled_drug_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly items and cost per controlled-drug category, all current trusts."""
+    ws = Workspace(spark, data_dir)
+    return trend_ops.category_monthly_totals(ws.scoped(ws.lines()))
+
+
+# --- checks on the raw lines and the fact -------------------------------------------------
+
+
+def raw_rx_validation(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Write raw lines that fail a load check, with the reasons, to a quarantine table."""
+    ws = Workspace(spark, data_dir)
+    rows = quality_ops.raw_rx_validation(ws.sources.raw_rx)
+    location = quarantine or scratch_location(spark, "quarantine-raw")
+    store_io.materialise(rows, location)
+    return spark.read.format("parquet").load(location).select(*rows.columns)
+
+
+def duplicate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines occurring more than once with identical values."""
+    return quality_ops.duplicate_raw_rows(Workspace(spark, data_dir).sources.raw_rx)
+
+
+def unmapped_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact hospitals no organisation code matches, with their volume."""
+    ws = Workspace(spark, data_dir)
+    return quality_ops.unmapped_hospitals(ws.fact(), ws.ods)
+
+
+def closed_site_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume under sites of closed trusts, shown under the raw site code."""
+    ws = Workspace(spark, data_dir)
+    return quality_ops.closed_site_rows(ws.scoped(ws.fact()), ws.ods, ws.succession)
+
+
+def orphan_code_map_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code changes with an unknown current code, a still-listed former code, or a chain."""
+    ws = Workspace(spark, data_dir)
+    return quality_ops.orphan_code_map_entries(ws.sources.bnf_map, ws.sources.bnf)
+
+
+# --- saved report requests ---------------------------------------------------------------
+
+
+def valid_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's organisation choices that are on offer, and the level that applies."""
+    return Workspace(spark, data_dir).request_set().valid
+
+
+def scope_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organisation codes in scope for every request, with closed predecessors."""
+    return Workspace(spark, data_dir).request_set().scope
+
+
+def request_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's product ranking in its scope, window and filters."""
+    return Workspace(spark, data_dir).request_set().top
+
+
+def request_trust_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-hospital rows of each ranked product, for requests spanning several trusts."""
+    return Workspace(spark, data_dir).request_set().breakdown
+
+
+def request_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's monthly items and cost over all history of its scope."""
+    return Workspace(spark, data_dir).request_set().trend
+
+
+def request_predecessor_notice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed predecessors included in the scope of requests that select organisations."""
+    return Workspace(spark, data_dir).request_set().notice
+
+
+def request_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary row per request: window, heading, trust count and predecessors."""
+    return Workspace(spark, data_dir).request_set().summary
+
+
+def region_requests(ws: Workspace, top_n: int = 20) -> DataFrame:
+    """One request per region on offer: that region only, default window, by cost."""
+    empty = F.array().cast("array<string>")
+    regions = org_ops.hierarchy_options(ws.status).where(F.col("level") == "region").select("value").distinct()
+    return regions.select(
+        F.col("value").alias("request_id"),
+        F.current_timestamp().alias("requested_at"),
+        F.array(F.col("value")).alias("regions"),
+        empty.alias("icbs"), empty.alias("trusts"),
+        F.lit(None).cast("date").alias("start_date"), F.lit(None).cast("date").alias("end_date"),
+        F.lit(top_n).cast("int").alias("top_n"), F.lit("Cost").alias("sort_by"),
+        empty.alias("cd_categories"), empty.alias("chapters"), empty.alias("bnf_names"),
+    )
+
+
+def top_products_per_region(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The top products by cost in the default window for each region's scope."""
+    ws = Workspace(spark, data_dir)
+    top = ws.request_set(region_requests(ws, n)).top
+    return top.select(F.col("request_id").alias("region"), "rank", "bnf_name", "items", "actual_cost")
+
+
+# --- trust-level trends ---------------------------------------------------------------------
+
+
+def monthly_totals_per_trust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly trend of every open trust with its own predecessors."""
+    return Workspace(spark, data_dir).per_trust_monthly
+
+
+def items_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Straight-line trend of monthly items per open trust."""
+    return trend_ops.items_trend_fit(Workspace(spark, data_dir).per_trust_monthly)
+
+
+def spend_anomaly_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trust months whose cost departs sharply from the trust's usual level."""
+    return trend_ops.spend_anomaly_months(Workspace(spark, data_dir).per_trust_monthly)
+
+
+# --- approximate answers ----------------------------------------------------------------------
+
+
+def approx_distinct_products_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct products and hospitals per month of the fact."""
+    return approx_ops.distinct_per_month(Workspace(spark, data_dir).fact())
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products holding at least 1% of all items in the fact."""
+    return approx_ops.heavy_products(Workspace(spark, data_dir).fact())
+
+
+def approx_trust_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct display names per request; exact for none or one."""
+    ws = Workspace(spark, data_dir)
+    rs = ws.request_set()
+    return approx_ops.distinct_per_key(rs.filtered, "request_id", "hospital", ws.requests)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from rxlens.functions.codes import prefixes
 from rxlens.operators.organisations import open_codes, open_orgs
-from rxlens.plans.broadcast import bounded_broadcast
 
 
 def prefix_matches(values: DataFrame, value_col: str, codes: DataFrame, code_col: str = "ods_code") -> DataFrame:
@@ -65,8 +64,12 @@ def hospitals_in_scope(hospitals: DataFrame, scope: DataFrame, keys: list[str] |
 
 
 def in_scope(facts: DataFrame, matched_hospitals: DataFrame, fact_col: str = "hospital") -> DataFrame:
-    """Rows of ``facts`` whose hospital is one of ``matched_hospitals`` (counted once)."""
-    keys = bounded_broadcast(matched_hospitals.select(F.col("hospital").alias("_matched")).distinct())
+    """Rows of ``facts`` whose hospital is one of ``matched_hospitals`` (counted once).
+
+    ``matched_hospitals`` should already carry its broadcast decision
+    (``bounded_broadcast``); a semi-join never repeats a fact row.
+    """
+    keys = matched_hospitals.select(F.col("hospital").alias("_matched"))
     return facts.join(keys, facts[fact_col] == keys["_matched"], "left_semi")
 
 

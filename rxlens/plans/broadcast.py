@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxlens.session import checkpoint_root
+
 # Rows below which a derived key set is broadcast (a few tens of MB of short keys).
 DEFAULT_MAX_ROWS = 2_000_000
 
@@ -21,3 +23,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFr
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
     rows = df.count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Write a small, often-reused intermediate result to the checkpoint folder.
+
+    Later plans read the written rows instead of re-deriving them, which keeps
+    query plans small when one result feeds many joins, and lets a lost
+    executor's work be re-read rather than recomputed. The folder is the
+    session's shared ``spark.checkpoint.dir``.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 from rxlens.operators import fact as fact_ops
 from rxlens.operators import organisations as org_ops
 from rxlens.operators import report as report_ops
+from rxlens.operators import requests as request_ops
 from rxlens.operators import scope as scope_ops
+from rxlens.operators import trends as trend_ops
+from rxlens.functions.codes import NO_CD_STATUS
+from rxlens.plans.broadcast import bounded_broadcast, settle
 from rxlens.sources import tables
 
 
@@ -75,32 +79,32 @@ class Workspace:
     # --- organisations ------------------------------------------------------
     @cached_property
     def status(self) -> DataFrame:
-        return org_ops.with_closed_date(self.ods)
+        return settle(org_ops.with_closed_date(self.ods))
 
     @cached_property
     def succession(self) -> DataFrame:
-        return org_ops.successor_map(self.status)
+        return settle(org_ops.successor_map(self.status))
 
     @cached_property
     def open_names(self) -> DataFrame:
-        return org_ops.open_org_names(self.status)
+        return settle(org_ops.open_org_names(self.status))
 
     @cached_property
     def edges(self) -> DataFrame:
-        return org_ops.successor_edges(self.status, self.earliest)
+        return settle(org_ops.successor_edges(self.status, self.earliest))
 
     @cached_property
     def scope_all(self) -> DataFrame:
-        return scope_ops.scope_all(self.status, self.edges)
+        return settle(scope_ops.scope_all(self.status, self.edges))
 
     @cached_property
     def raw_hospitals(self) -> DataFrame:
         """Distinct raw hospital codes: a superset of the fact's, read from one column."""
-        return self.sources.raw_rx.select(F.col("hospital_trust_code").alias("hospital")).distinct()
+        return settle(self.sources.raw_rx.select(F.col("hospital_trust_code").alias("hospital")).distinct())
 
     @cached_property
     def matched_all(self) -> DataFrame:
-        return scope_ops.hospitals_in_scope(self.raw_hospitals, self.scope_all)
+        return bounded_broadcast(settle(scope_ops.hospitals_in_scope(self.raw_hospitals, self.scope_all)))
 
     def scoped(self, df: DataFrame, column: str = "hospital") -> DataFrame:
         return scope_ops.in_scope(df, self.matched_all, column)
@@ -112,7 +116,7 @@ class Workspace:
 
     @cached_property
     def labels(self) -> DataFrame:
-        return report_ops.hospital_labels(self.raw_hospitals, self.succession, self.open_names)
+        return settle(report_ops.hospital_labels(self.raw_hospitals, self.succession, self.open_names))
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -121,3 +125,107 @@ class Workspace:
     @cached_property
     def totals(self) -> DataFrame:
         return report_ops.product_totals(self.labelled)
+
+    @cached_property
+    def trust_scopes(self) -> DataFrame:
+        return scope_ops.trust_scopes(self.status, self.edges)
+
+    @cached_property
+    def per_trust_monthly(self) -> DataFrame:
+        matched = scope_ops.hospitals_in_scope(self.raw_hospitals, self.trust_scopes, ["trust"])
+        matched = bounded_broadcast(settle(matched))
+        base = trend_ops.hospital_month_sums(scope_ops.in_scope(self.lines(), matched))
+        monthly = trend_ops.totals_per_key(base, matched, "trust")
+        return monthly.withColumnRenamed("trust", "ods_code")
+
+    def request_set(self, requests: DataFrame | None = None) -> "RequestSet":
+        return RequestSet(self, self.requests if requests is None else requests)
+
+
+class RequestSet:
+    """All saved requests (or any table shaped like them) answered together.
+
+    ``requests`` has the columns of ``report_requests``; ``request_id`` may be
+    any type that identifies a request.
+    """
+
+    def __init__(self, ws: Workspace, requests: DataFrame):
+        self.ws = ws
+        self.requests = requests
+
+    @cached_property
+    def valid(self) -> DataFrame:
+        return settle(request_ops.valid_selection(self.requests, self.ws.status))
+
+    @cached_property
+    def scopes(self) -> DataFrame:
+        return settle(request_ops.group_scopes(self.valid, self.ws.status, self.ws.edges))
+
+    @cached_property
+    def scope(self) -> DataFrame:
+        return request_ops.scope_per_request(self.valid, self.scopes)
+
+    @cached_property
+    def windows(self) -> DataFrame:
+        start, end = self.ws.window or (None, None)
+        return settle(request_ops.request_windows(self.requests, self.valid, start, end))
+
+    @cached_property
+    def matched(self) -> DataFrame:
+        pairs = scope_ops.hospitals_in_scope(self.ws.raw_hospitals, self.scopes, ["scope_group"])
+        return bounded_broadcast(settle(pairs))
+
+    def _lines_in_scope(self, first_period=None, last_period=None) -> DataFrame:
+        lines = self.ws.lines(first_period, last_period)
+        return scope_ops.in_scope(lines, self.matched)
+
+    @cached_property
+    def period_range(self) -> tuple[int | None, int | None]:
+        row = self.windows.agg(F.min("window_start").alias("s"), F.max("window_end").alias("e")).first()
+        if row["s"] is None or row["e"] is None:
+            return None, None
+        return report_ops.first_period_on_or_after(row["s"]), report_ops.last_period_on_or_before(row["e"])
+
+    @cached_property
+    def max_n(self) -> int:
+        row = self.requests.agg(F.max("top_n").alias("n")).first()
+        return int(row["n"] or 0)
+
+    @cached_property
+    def detail(self) -> DataFrame:
+        first, last = self.period_range
+        lines = self._lines_in_scope(first, last).withColumn(
+            "cd_category", F.coalesce(F.col("_raw_category"), F.lit(NO_CD_STATUS))
+        )
+        base = report_ops.sum_measures(lines, ["month", "bnf_name", "hospital", "cd_category", "bnf_chapter"])
+        grouped = request_ops.group_detail(base, self.matched, self.windows)
+        return settle(request_ops.request_detail(grouped, self.windows, self.ws.labels))
+
+    @cached_property
+    def filtered(self) -> DataFrame:
+        return settle(request_ops.filtered_detail(self.detail, self.requests))
+
+    @cached_property
+    def top(self) -> DataFrame:
+        return request_ops.top_products(self.filtered, self.windows, self.max_n)
+
+    @cached_property
+    def counts(self) -> DataFrame:
+        return request_ops.trust_counts(self.filtered, self.requests)
+
+    @cached_property
+    def breakdown(self) -> DataFrame:
+        return request_ops.trust_breakdown(self.filtered, self.top, self.counts, self.windows)
+
+    @cached_property
+    def trend(self) -> DataFrame:
+        base = trend_ops.hospital_month_sums(self._lines_in_scope())
+        return request_ops.monthly_trend(base, self.matched, self.windows)
+
+    @cached_property
+    def notice(self) -> DataFrame:
+        return request_ops.predecessor_notice(self.valid, self.scope, self.ws.status)
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return request_ops.report_summary(self.windows, self.counts, self.notice)
