@@ -431,3 +431,57 @@ def approx_trust_count(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
     rs = ws.request_set()
     return approx_ops.distinct_per_key(rs.filtered, "request_id", "hospital", ws.requests)
+
+
+# --- streams -------------------------------------------------------------------------------------
+
+
+def streaming_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw lines through the fact build and return the maintained fact table."""
+    from rxlens.streaming import jobs as stream_jobs
+
+    ws = Workspace(spark, data_dir)
+    root = scratch_location(spark, "stream-fact")
+    return stream_jobs.build_fact_streaming(spark, data_dir, ws.sources, f"{root}/fact", f"{root}/checkpoint")
+
+
+def streaming_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw lines into the unselected monthly trend and return it."""
+    from rxlens.streaming import jobs as stream_jobs
+
+    ws = Workspace(spark, data_dir)
+    root = scratch_location(spark, "stream-trend")
+    query = stream_jobs.streaming_monthly_totals(
+        spark, data_dir, ws.sources, ws.scope_all, f"{root}/partials", f"{root}/checkpoint"
+    )
+    stream_jobs._run(query)
+    return stream_jobs.read_trend(spark, f"{root}/partials")
+
+
+def streaming_latest_landed_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landing listing and return the newest landed month."""
+    from rxlens.streaming import jobs as stream_jobs
+
+    root = scratch_location(spark, "stream-landing")
+    return stream_jobs.latest_landed_month_streaming(spark, data_dir, f"{root}/landed", f"{root}/checkpoint")
+
+
+def refresh_on_landing(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Refresh the store whenever the streamed listing brings a new landed month."""
+    from rxlens.streaming import jobs as stream_jobs
+
+    ws = Workspace(spark, data_dir)
+    root = scratch_location(spark, "stream-refresh")
+    store = store or f"{root}/store"
+    return stream_jobs.refresh_on_landing(
+        spark, data_dir, ws.sources, ws.ods, store, f"{root}/decisions", f"{root}/checkpoint"
+    )
+
+
+def request_reports_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer report requests as a stream; returns the rankings written so far."""
+    from rxlens.streaming import jobs as stream_jobs
+
+    ws = Workspace(spark, data_dir)
+    root = scratch_location(spark, "stream-requests")
+    return stream_jobs.reports_on_arrival(spark, data_dir, ws, f"{root}/answers", f"{root}/checkpoint")

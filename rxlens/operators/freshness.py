@@ -62,6 +62,13 @@ def refresh_store(
     and whether a rebuild ran. Nothing is written when the store is fresh.
     """
     landed = latest_landed_month(listing).first()["landed_month"]
+    return refresh_for_month(spark, landed, sources, ods, store)
+
+
+def refresh_for_month(
+    spark: SparkSession, landed: str | None, sources: Sources, ods: DataFrame, store: str
+) -> DataFrame:
+    """The refresh decision and rebuild for a known landed month (YYYYMM text or None)."""
     present = store_io.tables_present(spark, store)
     stored = store_io.stored_month(spark, store) if present else None
     fresh = present and landed == stored
