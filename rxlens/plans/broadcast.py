@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxlens.session import checkpoint_root
+from rxlens.session import scratch_location
 
 # Rows below which a derived key set is broadcast (a few tens of MB of short keys).
 DEFAULT_MAX_ROWS = 2_000_000
@@ -26,12 +26,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFr
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Write a small, often-reused intermediate result to the checkpoint folder.
+    """Write a small, often-reused intermediate result as a table and read it back.
 
-    Later plans read the written rows instead of re-deriving them, which keeps
-    query plans small when one result feeds many joins, and lets a lost
-    executor's work be re-read rather than recomputed. The folder is the
-    session's shared ``spark.checkpoint.dir``.
+    Later plans start from the written table instead of re-deriving it, which
+    keeps query plans small when one result feeds many joins, and lets work
+    lost with an executor be re-read rather than recomputed. The table goes to
+    a new folder under the session's shared ``spark.checkpoint.dir``; it is
+    computed once (``DataFrame.checkpoint`` would compute it twice).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    location = scratch_location(spark, "settled")
+    df.write.mode("errorifexists").format("parquet").save(location)
+    return spark.read.format("parquet").load(location)

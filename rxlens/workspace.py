@@ -79,23 +79,23 @@ class Workspace:
     # --- organisations ------------------------------------------------------
     @cached_property
     def status(self) -> DataFrame:
-        return settle(org_ops.with_closed_date(self.ods))
+        return org_ops.with_closed_date(self.ods)
 
     @cached_property
     def succession(self) -> DataFrame:
-        return settle(org_ops.successor_map(self.status))
+        return org_ops.successor_map(self.status)
 
     @cached_property
     def open_names(self) -> DataFrame:
-        return settle(org_ops.open_org_names(self.status))
+        return org_ops.open_org_names(self.status)
 
     @cached_property
     def edges(self) -> DataFrame:
-        return settle(org_ops.successor_edges(self.status, self.earliest))
+        return org_ops.successor_edges(self.status, self.earliest)
 
     @cached_property
     def scope_all(self) -> DataFrame:
-        return settle(scope_ops.scope_all(self.status, self.edges))
+        return scope_ops.scope_all(self.status, self.edges)
 
     @cached_property
     def raw_hospitals(self) -> DataFrame:
@@ -203,7 +203,7 @@ class RequestSet:
 
     @cached_property
     def filtered(self) -> DataFrame:
-        return settle(request_ops.filtered_detail(self.detail, self.requests))
+        return request_ops.filtered_detail(self.detail, self.requests)
 
     @cached_property
     def top(self) -> DataFrame:
