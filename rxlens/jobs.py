@@ -300,6 +300,12 @@ def controlled_drug_monthly_totals(spark: SparkSession, data_dir: str) -> DataFr
     return trend_ops.category_monthly_totals(ws.scoped(ws.lines()))
 
 
+def chapter_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly items and cost per therapeutic chapter, all current trusts and predecessors."""
+    ws = Workspace(spark, data_dir)
+    return trend_ops.chapter_monthly_totals(ws.scoped(ws.lines()))
+
+
 # --- checks on the raw lines and the fact -------------------------------------------------
 
 
@@ -320,13 +326,13 @@ def duplicate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact hospitals no organisation code matches, with their volume."""
     ws = Workspace(spark, data_dir)
-    return quality_ops.unmapped_hospitals(ws.fact(), ws.ods)
+    return quality_ops.unmapped_hospitals(ws.fact(), ws.ods, ws.raw_hospitals)
 
 
 def closed_site_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume under sites of closed trusts, shown under the raw site code."""
     ws = Workspace(spark, data_dir)
-    return quality_ops.closed_site_rows(ws.scoped(ws.fact()), ws.ods, ws.succession)
+    return quality_ops.closed_site_rows(ws.scoped(ws.fact()), ws.ods, ws.succession, ws.raw_hospitals)
 
 
 def orphan_code_map_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,10 +40,9 @@ def loaded_month(fact: DataFrame) -> DataFrame:
 
 
 def freshness_status(listing: DataFrame, fact: DataFrame) -> DataFrame:
-    landed = latest_landed_month(listing).select("landed_month")
-    loaded = loaded_month(fact)
-    one = landed.join(loaded, how="cross")  # one row on each side
-    return one.select(
+    loaded = loaded_month(fact).scalar()
+    landed = latest_landed_month(listing).select("landed_month", loaded.alias("loaded_month"))
+    return landed.select(
         "landed_month", "loaded_month", F.col("landed_month").eqNullSafe(F.col("loaded_month")).alias("fresh")
     )
 

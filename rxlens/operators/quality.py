@@ -9,6 +9,7 @@ from rxlens.functions.codes import strip_space
 from rxlens.operators.fact import RAW_COLUMNS, chapter_list, kept_lines
 from rxlens.operators.organisations import with_closed_date
 from rxlens.operators.scope import prefix_matches
+from rxlens.plans.broadcast import bounded_broadcast, settle
 
 MEASURES = ["total_quantity", "total_items", "total_actual_cost"]
 
@@ -87,11 +88,18 @@ def fact_conservation(raw_since: DataFrame, bnf: DataFrame, fact: DataFrame) ->
     )
 
 
-def unmapped_hospitals(fact: DataFrame, ods: DataFrame) -> DataFrame:
-    """Fact hospitals that start with no organisation code, with their volume."""
+def unmapped_hospitals(fact: DataFrame, ods: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Fact hospitals that start with no organisation code, with their volume.
+
+    ``hospitals`` is any superset of the fact's hospital codes (the distinct raw
+    codes); the matched set comes from it, so the fact is filtered by a
+    broadcast anti-join instead of being shuffled.
+    """
     codes = ods.select("ods_code").where(F.col("ods_code").isNotNull()).distinct()
-    matched = prefix_matches(fact.select("hospital"), "hospital", codes).select("hospital").distinct()
-    rows = fact.where(F.col("hospital").isNotNull()).join(matched, "hospital", "left_anti")
+    matched = prefix_matches(hospitals, "hospital", codes).select(F.col("hospital").alias("_matched")).distinct()
+    matched = bounded_broadcast(settle(matched))
+    rows = fact.where(F.col("hospital").isNotNull())
+    rows = rows.join(matched, rows["hospital"] == matched["_matched"], "left_anti")
     return rows.groupBy("hospital").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.sum("items").cast("bigint").alias("items"),
@@ -99,18 +107,22 @@ def unmapped_hospitals(fact: DataFrame, ods: DataFrame) -> DataFrame:
     )
 
 
-def closed_site_rows(scoped_fact: DataFrame, ods: DataFrame, succession: DataFrame) -> DataFrame:
-    """Scoped hospitals, not themselves predecessors, whose longest organisation prefix is closed."""
+def closed_site_rows(scoped_fact: DataFrame, ods: DataFrame, succession: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Scoped hospitals, not themselves predecessors, whose longest organisation prefix is closed.
+
+    The closed sites are found among ``hospitals`` (a superset of the fact's
+    codes) and joined back to the fact as a broadcast.
+    """
     status = with_closed_date(ods)
     codes = status.groupBy("ods_code").agg(F.max(F.col("closed_date").isNull()).alias("_has_open"))
-    hospitals = scoped_fact.select("hospital").join(
+    candidates = hospitals.join(
         succession.select(F.col("predecessor").alias("hospital")), "hospital", "left_anti"
     )
-    matches = prefix_matches(hospitals, "hospital", codes)
+    matches = prefix_matches(candidates, "hospital", codes)
     longest = matches.groupBy("hospital").agg(
         F.max_by("ods_code", "prefix_length").alias("trust_code"), F.max_by("_has_open", "prefix_length").alias("_open")
     )
-    closed_sites = longest.where(~F.col("_open")).select("hospital", "trust_code")
+    closed_sites = bounded_broadcast(settle(longest.where(~F.col("_open")).select("hospital", "trust_code")))
     rows = scoped_fact.join(closed_sites, "hospital")
     return rows.groupBy("hospital", "trust_code").agg(
         F.sum("items").cast("bigint").alias("items"), F.sum("actual_cost").cast("decimal(38,5)").alias("actual_cost")

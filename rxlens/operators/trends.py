@@ -79,3 +79,11 @@ def category_monthly_totals(lines: DataFrame) -> DataFrame:
         F.sum("total_items").cast("bigint").alias("items"),
         F.sum("total_actual_cost").cast("decimal(38,5)").alias("actual_cost"),
     )
+
+
+def chapter_monthly_totals(lines: DataFrame) -> DataFrame:
+    """Items and cost per month and therapeutic chapter."""
+    return lines.groupBy("month", "bnf_chapter").agg(
+        F.sum("total_items").cast("bigint").alias("items"),
+        F.sum("total_actual_cost").cast("decimal(38,5)").alias("actual_cost"),
+    )
