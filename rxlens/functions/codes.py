@@ -21,8 +21,9 @@ def col(c: str | Column) -> Column:
 
 
 def period_month(period: str | Column) -> Column:
-    """YYYYMM period to the first day of its month."""
-    return F.to_date(col(period).cast("string"), "yyyyMM")
+    """YYYYMM period to the first day of its month (integer arithmetic, no text parsing)."""
+    p = col(period)
+    return F.make_date(F.floor(p / 100).cast("int"), (p % 100).cast("int"), F.lit(1))
 
 
 def month_key(month: str | Column) -> Column:

@@ -180,12 +180,14 @@ def open_org_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hierarchy_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions and care boards on offer, from open organisations."""
-    return org_ops.hierarchy_options(Workspace(spark, data_dir).status)
+    opts = org_ops.hierarchy_options(Workspace(spark, data_dir).status)
+    return opts.orderBy("level", F.col("region").asc_nulls_last(), "value")
 
 
 def trust_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trusts on offer, labelled 'name (code)'."""
-    return org_ops.trust_options(Workspace(spark, data_dir).status)
+    opts = org_ops.trust_options(Workspace(spark, data_dir).status)
+    return opts.orderBy("ods_name", "ods_code", F.col("region").asc_nulls_last(), F.col("icb").asc_nulls_last())
 
 
 def scope_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +251,7 @@ def scoped_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly items and cost of all current trusts and their predecessors."""
     ws = Workspace(spark, data_dir)
-    return report_ops.monthly_totals(ws.scoped(ws.lines()))
+    return report_ops.monthly_totals(ws.scoped(ws.lines())).orderBy("month")
 
 
 def product_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +266,7 @@ def labelled_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names, categories and chapters on offer as product filters."""
-    return report_ops.product_options(Workspace(spark, data_dir).labelled)
+    return report_ops.product_options(Workspace(spark, data_dir).labelled).orderBy("facet", "value")
 
 
 def filtered_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -491,3 +493,20 @@ def request_reports_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
     root = scratch_location(spark, "stream-requests")
     return stream_jobs.reports_on_arrival(spark, data_dir, ws, f"{root}/answers", f"{root}/checkpoint")
+
+
+def selection_report(spark: SparkSession, data_dir: str, selection) -> dict[str, DataFrame]:
+    """Every table of the report for one selection (``rxlens.operators.selection.Selection``).
+
+    Returns the ranking, breakdown, monthly trend, predecessor notice and
+    summary, each computed exactly as for saved requests.
+    """
+    ws = Workspace(spark, data_dir)
+    answers = ws.request_set(selection.as_request(spark))
+    return {
+        "ranking": answers.top,
+        "breakdown": answers.breakdown,
+        "trend": answers.trend,
+        "predecessors": answers.notice,
+        "summary": answers.summary,
+    }

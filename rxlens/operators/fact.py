@@ -60,7 +60,8 @@ def chapter_list(bnf: DataFrame) -> DataFrame:
 
 
 def chapter_codes(bnf: DataFrame) -> DataFrame:
-    return bnf.select("chapter_code").distinct()
+    """Chapter codes for semi- and anti-joins, where repeats on the lookup side change nothing."""
+    return bnf.select("chapter_code")
 
 
 def normalised_codes(raw_codes: DataFrame, bnf_map: DataFrame) -> DataFrame:

@@ -37,4 +37,4 @@ def settle(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     location = scratch_location(spark, "settled")
     df.write.mode("errorifexists").format("parquet").save(location)
-    return spark.read.format("parquet").load(location)
+    return spark.read.format("parquet").schema(df.schema).load(location)
