@@ -29,6 +29,15 @@ from rxlens.workspace import Workspace
 from rxlens.functions.codes import strip_space
 
 
+def _sorted_small(df: DataFrame, *order) -> DataFrame:
+    """Sort a result bounded by a dimension (months, options) in one partition.
+
+    A global ``orderBy`` samples its input to choose ranges, which re-runs the
+    aggregation below it; for outputs this small one sorted partition is enough.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order)
+
+
 def _raw_codes(ws: Workspace) -> DataFrame:
     return ws.sources.raw_rx.select(F.col("bnf_code").alias("raw_code")).distinct()
 
@@ -181,13 +190,13 @@ def open_org_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def hierarchy_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions and care boards on offer, from open organisations."""
     opts = org_ops.hierarchy_options(Workspace(spark, data_dir).status)
-    return opts.orderBy("level", F.col("region").asc_nulls_last(), "value")
+    return _sorted_small(opts, "level", F.col("region").asc_nulls_last(), "value")
 
 
 def trust_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trusts on offer, labelled 'name (code)'."""
     opts = org_ops.trust_options(Workspace(spark, data_dir).status)
-    return opts.orderBy("ods_name", "ods_code", F.col("region").asc_nulls_last(), F.col("icb").asc_nulls_last())
+    return _sorted_small(opts, "ods_name", "ods_code", F.col("region").asc_nulls_last(), F.col("icb").asc_nulls_last())
 
 
 def scope_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +260,7 @@ def scoped_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly items and cost of all current trusts and their predecessors."""
     ws = Workspace(spark, data_dir)
-    return report_ops.monthly_totals(ws.scoped(ws.lines())).orderBy("month")
+    return _sorted_small(report_ops.monthly_totals(ws.scoped(ws.lines())), "month")
 
 
 def product_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +275,7 @@ def labelled_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names, categories and chapters on offer as product filters."""
-    return report_ops.product_options(Workspace(spark, data_dir).labelled).orderBy("facet", "value")
+    return _sorted_small(report_ops.product_options(Workspace(spark, data_dir).labelled), "facet", "value")
 
 
 def filtered_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,10 +31,12 @@ def write_fact(fact: DataFrame, store: str) -> None:
     """Replace the stored fact, one folder per month.
 
     Rows are range-partitioned on month and hospital first, so each write task
-    holds a contiguous slice of months and opens few files, instead of every
-    task writing a small file into every month folder.
+    holds a contiguous slice of months and writes about one file, instead of
+    every task writing a small file into every month folder. With adaptive
+    execution the range sample is taken from the aggregation's shuffle output,
+    not from the raw lines.
     """
-    ordered = fact.repartitionByRange("month", "hospital", "bnf_code")
+    ordered = fact.repartitionByRange("month", "hospital").sortWithinPartitions("month", "hospital")
     materialise(ordered, table_path(store, FACT_TABLE), ["month"])
 
 
