@@ -67,13 +67,20 @@ def refresh_store(
 def refresh_for_month(
     spark: SparkSession, landed: str | None, sources: Sources, ods: DataFrame, store: str
 ) -> DataFrame:
-    """The refresh decision and rebuild for a known landed month (YYYYMM text or None)."""
+    """The refresh decision and rebuild for a known landed month (YYYYMM text or None).
+
+    A rebuild is marked as started before anything is written and as finished
+    after the fact is written, so a store whose last rebuild was cut short is
+    never taken as fresh, and the next run rebuilds it.
+    """
     present = store_io.tables_present(spark, store)
     stored = store_io.stored_month(spark, store) if present else None
-    fresh = present and landed == stored
+    fresh = present and landed == stored and store_io.refresh_complete(spark, store)
     if not fresh:
+        store_io.mark_refresh(spark, store, landed, complete=False)
         store_io.materialise(load_ods_mapping(ods), store_io.table_path(store, store_io.ODS_TABLE))
         store_io.write_fact(build_fact(sources), store)
+        store_io.mark_refresh(spark, store, landed, complete=True)
     return spark.createDataFrame(
         [(landed, stored, not fresh)], "landed_month string, stored_month string, rebuilt boolean"
     )

@@ -13,6 +13,7 @@ from rxlens.sources import schemas
 
 FACT_TABLE = "prescribing"
 ODS_TABLE = "ods_mapping"
+STATE_TABLE = "refresh_state"
 
 
 def table_path(store: str, table: str) -> str:
@@ -73,3 +74,18 @@ def stored_month(spark: SparkSession, store: str) -> str | None:
     except Exception:
         return None
     return None if row is None else row["m"]
+
+
+def mark_refresh(spark: SparkSession, store: str, landed: str | None, complete: bool) -> None:
+    """Record a refresh as started (``complete`` false) or finished, replacing the previous mark."""
+    state = spark.createDataFrame([(landed, complete)], "landed_month string, complete boolean")
+    materialise(state.coalesce(1), table_path(store, STATE_TABLE))
+
+
+def refresh_complete(spark: SparkSession, store: str) -> bool:
+    """Whether the last refresh of the store finished; false when it never ran or was cut short."""
+    try:
+        row = spark.read.format("parquet").load(table_path(store, STATE_TABLE)).first()
+    except Exception:
+        return False
+    return bool(row is not None and row["complete"])

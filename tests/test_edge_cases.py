@@ -176,3 +176,15 @@ def test_empty_fact_gives_null_months_and_no_window(spark, tmp_path):
     assert rows(jobs.default_window(spark, folder)) == []
     assert rows(jobs.top_by_cost(spark, folder)) == []
     assert rows(jobs.freshness_status(spark, folder))[0]["fresh"] is True
+
+
+def test_refresh_cut_short_is_finished_by_the_next_run(spark, tmp_path, edge_dir):
+    from rxlens.sources import store as store_io
+
+    store = str(tmp_path / "store")
+    jobs.refresh_store(spark, edge_dir, store)
+    # a rebuild that stopped after marking itself started leaves complete tables behind
+    store_io.mark_refresh(spark, store, "201905", complete=False)
+    again = rows(jobs.refresh_store(spark, edge_dir, store))[0]
+    assert again == {"landed_month": "201905", "stored_month": "201905", "rebuilt": True}
+    assert rows(jobs.refresh_store(spark, edge_dir, store))[0]["rebuilt"] is False
