@@ -346,6 +346,12 @@ def closed_site_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_ops.closed_site_rows(ws.scoped(ws.fact()), ws.ods, ws.succession, ws.raw_hospitals)
 
 
+def former_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw volume from January 2019 on still dispensed under former product codes."""
+    ws = Workspace(spark, data_dir)
+    return quality_ops.former_code_usage(fact_ops.since(ws.sources.raw_rx), ws.sources.bnf_map)
+
+
 def orphan_code_map_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code changes with an unknown current code, a still-listed former code, or a chain."""
     ws = Workspace(spark, data_dir)

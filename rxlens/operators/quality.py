@@ -186,3 +186,22 @@ def ods_successor_validation(ods: DataFrame) -> DataFrame:
     issues = F.array_sort(F.filter(F.array(*[F.when(c, F.lit(name)) for name, c in checks]), lambda x: x.isNotNull()))
     out = rows.select("ods_code", "ods_name", "closed_date", "ultimate_successors", issues.alias("issues"))
     return out.where(F.size("issues") > 0)
+
+
+def former_code_usage(raw_since: DataFrame, bnf_map: DataFrame) -> DataFrame:
+    """Volume still dispensed under former product codes, per former and current code.
+
+    Shows how much of the history depends on the code-change table; a line
+    whose code has two current codes counts under each, as in the fact.
+    """
+    changes = bnf_map.select(
+        F.col("former_bnf_code"), strip_space("current_bnf_code").alias("current_bnf_code")
+    )
+    lines = raw_since.join(changes, raw_since["bnf_code"] == changes["former_bnf_code"], "inner")
+    return lines.groupBy("former_bnf_code", "current_bnf_code").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        F.sum("total_items").cast("bigint").alias("items"),
+        F.sum("total_actual_cost").cast("decimal(38,5)").alias("actual_cost"),
+    )
