@@ -305,6 +305,13 @@ def trust_breakdown(spark: SparkSession, data_dir: str, n: int = 20) -> DataFram
     return report_ops.trust_breakdown(ws.labelled, top, report_ops.trust_count(ws.labelled), "cost")
 
 
+def formatted_report(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The flagship ranking as exported: rank, BNF Name, Actual Cost (£1,234.50), Items."""
+    from rxlens.operators.selection import format_report
+
+    return format_report(report_ops.top_products(Workspace(spark, data_dir).totals, n, "cost"))
+
+
 def controlled_drug_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly items and cost per controlled-drug category, all current trusts."""
     ws = Workspace(spark, data_dir)
