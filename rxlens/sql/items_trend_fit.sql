@@ -1,0 +1,72 @@
+WITH ch AS (SELECT DISTINCT chapter, chapter_code FROM bnf),
+lines AS (
+  SELECT CAST(strptime(CAST(rx.period AS VARCHAR), '%Y%m') AS DATE) AS month,
+         COALESCE(b.presentation, rx.bnf_name) AS bnf_name,
+         regexp_replace(COALESCE(m.current_bnf_code, rx.bnf_code), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS bnf_code,
+         v.controlinfo_cat AS raw_category,
+         COALESCE(ch.chapter, 'Unknown chapter') AS bnf_chapter,
+         rx.hospital_trust_code AS hospital,
+         rx.total_quantity, rx.total_items, rx.total_actual_cost
+  FROM hospital_rx rx
+  LEFT JOIN bnf_map m ON m.former_bnf_code = rx.bnf_code
+  LEFT JOIN vmp v ON v.bnf_code = substr(rx.bnf_code, 1, 9) || 'AA' || right(rx.bnf_code, 2) || right(rx.bnf_code, 2)
+  JOIN ch ON ch.chapter_code = left(rx.bnf_code, 2)
+  LEFT JOIN bnf b ON b.presentation_code = rx.bnf_code
+  WHERE rx.period >= 201901),
+prescribing AS (
+  SELECT month, bnf_name, bnf_code, COALESCE(raw_category, 'No Controlled Drug Status') AS cd_category, bnf_chapter, hospital,
+         sum(total_quantity) AS quantity, CAST(sum(total_items) AS BIGINT) AS items, sum(total_actual_cost) AS actual_cost
+  FROM lines GROUP BY month, bnf_name, bnf_code, hospital, bnf_chapter, raw_category),
+st AS (
+  SELECT *, least(legal_closed_date, CAST(operational_closed_date AS DATE)) AS closed_date,
+         COALESCE(ultimate_successors, CAST([] AS VARCHAR[])) AS succ
+  FROM ods),
+open_codes AS (SELECT DISTINCT ods_code FROM st WHERE closed_date IS NULL),
+earliest AS (SELECT min(month) AS m FROM prescribing),
+scope AS (
+  SELECT ods_code, bool_and(via) AS via_successor FROM (
+    SELECT ods_code, false AS via FROM open_codes
+    UNION ALL
+    SELECT st.ods_code, true FROM st, earliest
+    WHERE st.closed_date IS NOT NULL AND st.closed_date >= earliest.m
+      AND EXISTS (SELECT 1 FROM open_codes o WHERE list_contains(st.succ, o.ods_code)))
+  GROUP BY ods_code),
+scoped AS (
+  SELECT * FROM prescribing p
+  WHERE p.hospital IS NOT NULL AND EXISTS (SELECT 1 FROM scope s WHERE starts_with(p.hospital, s.ods_code))),
+bounds AS (SELECT min(month) AS min_month, max(month) AS max_month FROM prescribing),
+win AS (SELECT CAST(max_month - INTERVAL 3 MONTH AS DATE) AS window_start, max_month AS window_end FROM bounds WHERE max_month IS NOT NULL),
+detail AS (
+  SELECT bnf_name, hospital, cd_category, bnf_chapter, sum(actual_cost) AS actual_cost, CAST(sum(items) AS BIGINT) AS items
+  FROM scoped, win WHERE month BETWEEN win.window_start AND win.window_end
+  GROUP BY bnf_name, hospital, cd_category, bnf_chapter),
+sm AS (
+  SELECT ods_code AS predecessor, max(succ[len(succ)]) AS successor FROM st
+  WHERE closed_date IS NOT NULL AND len(succ) > 0 AND succ[len(succ)] IS NOT NULL GROUP BY ods_code),
+names AS (SELECT ods_code, max(ods_name) AS ods_name FROM st WHERE closed_date IS NULL GROUP BY ods_code),
+relab AS (SELECT d.*, COALESCE(sm.successor, d.hospital) AS hospital_code FROM detail d LEFT JOIN sm ON sm.predecessor = d.hospital),
+best AS (
+  SELECT r.hospital_code, arg_max(n.ods_name, length(n.ods_code)) AS name
+  FROM (SELECT DISTINCT hospital_code FROM relab) r JOIN names n ON starts_with(r.hospital_code, n.ods_code)
+  GROUP BY r.hospital_code),
+labelled AS (
+  SELECT relab.bnf_name, relab.hospital_code, COALESCE(best.name, relab.hospital_code) AS hospital,
+         relab.cd_category, relab.bnf_chapter, relab.actual_cost, relab.items
+  FROM relab LEFT JOIN best ON best.hospital_code = relab.hospital_code),
+totals AS (
+  SELECT bnf_name, CAST(COALESCE(sum(items), 0) AS BIGINT) AS items, COALESCE(sum(actual_cost), 0) AS actual_cost
+  FROM labelled WHERE bnf_name IS NOT NULL GROUP BY bnf_name),
+trust_scope AS (
+  SELECT DISTINCT o.ods_code AS trust, o.ods_code FROM open_codes o
+  UNION
+  SELECT DISTINCT o.ods_code, st.ods_code FROM open_codes o, st, earliest
+  WHERE st.closed_date IS NOT NULL AND st.closed_date >= earliest.m AND list_contains(st.succ, o.ods_code)),
+mt AS (
+  SELECT t.trust AS ods_code, p.month, CAST(sum(p.items) AS BIGINT) AS items
+  FROM (SELECT DISTINCT trust FROM trust_scope) t, prescribing p
+  WHERE p.hospital IS NOT NULL AND EXISTS (SELECT 1 FROM trust_scope s WHERE s.trust = t.trust AND starts_with(p.hospital, s.ods_code))
+  GROUP BY t.trust, p.month),
+pts AS (SELECT ods_code, CAST(date_diff('month', DATE '2019-01-01', month) AS DOUBLE) AS t, CAST(items AS DOUBLE) AS y FROM mt WHERE items IS NOT NULL)
+SELECT ods_code, CAST(count(*) AS BIGINT) AS months, regr_intercept(y, t) AS intercept, regr_slope(y, t) AS slope,
+       CASE WHEN min(y) = max(y) THEN NULL ELSE regr_r2(y, t) END AS r2
+FROM pts GROUP BY ods_code HAVING count(*) >= 3

@@ -1,0 +1,170 @@
+WITH ch AS (SELECT DISTINCT chapter, chapter_code FROM bnf),
+lines AS (
+  SELECT CAST(strptime(CAST(rx.period AS VARCHAR), '%Y%m') AS DATE) AS month,
+         COALESCE(b.presentation, rx.bnf_name) AS bnf_name,
+         regexp_replace(COALESCE(m.current_bnf_code, rx.bnf_code), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS bnf_code,
+         v.controlinfo_cat AS raw_category,
+         COALESCE(ch.chapter, 'Unknown chapter') AS bnf_chapter,
+         rx.hospital_trust_code AS hospital,
+         rx.total_quantity, rx.total_items, rx.total_actual_cost
+  FROM hospital_rx rx
+  LEFT JOIN bnf_map m ON m.former_bnf_code = rx.bnf_code
+  LEFT JOIN vmp v ON v.bnf_code = substr(rx.bnf_code, 1, 9) || 'AA' || right(rx.bnf_code, 2) || right(rx.bnf_code, 2)
+  JOIN ch ON ch.chapter_code = left(rx.bnf_code, 2)
+  LEFT JOIN bnf b ON b.presentation_code = rx.bnf_code
+  WHERE rx.period >= 201901),
+prescribing AS (
+  SELECT month, bnf_name, bnf_code, COALESCE(raw_category, 'No Controlled Drug Status') AS cd_category, bnf_chapter, hospital,
+         sum(total_quantity) AS quantity, CAST(sum(total_items) AS BIGINT) AS items, sum(total_actual_cost) AS actual_cost
+  FROM lines GROUP BY month, bnf_name, bnf_code, hospital, bnf_chapter, raw_category),
+st AS (
+  SELECT *, least(legal_closed_date, CAST(operational_closed_date AS DATE)) AS closed_date,
+         COALESCE(ultimate_successors, CAST([] AS VARCHAR[])) AS succ
+  FROM ods),
+open_codes AS (SELECT DISTINCT ods_code FROM st WHERE closed_date IS NULL),
+earliest AS (SELECT min(month) AS m FROM prescribing),
+scope AS (
+  SELECT ods_code, bool_and(via) AS via_successor FROM (
+    SELECT ods_code, false AS via FROM open_codes
+    UNION ALL
+    SELECT st.ods_code, true FROM st, earliest
+    WHERE st.closed_date IS NOT NULL AND st.closed_date >= earliest.m
+      AND EXISTS (SELECT 1 FROM open_codes o WHERE list_contains(st.succ, o.ods_code)))
+  GROUP BY ods_code),
+scoped AS (
+  SELECT * FROM prescribing p
+  WHERE p.hospital IS NOT NULL AND EXISTS (SELECT 1 FROM scope s WHERE starts_with(p.hospital, s.ods_code))),
+bounds AS (SELECT min(month) AS min_month, max(month) AS max_month FROM prescribing),
+win AS (SELECT CAST(max_month - INTERVAL 3 MONTH AS DATE) AS window_start, max_month AS window_end FROM bounds WHERE max_month IS NOT NULL),
+detail AS (
+  SELECT bnf_name, hospital, cd_category, bnf_chapter, sum(actual_cost) AS actual_cost, CAST(sum(items) AS BIGINT) AS items
+  FROM scoped, win WHERE month BETWEEN win.window_start AND win.window_end
+  GROUP BY bnf_name, hospital, cd_category, bnf_chapter),
+sm AS (
+  SELECT ods_code AS predecessor, max(succ[len(succ)]) AS successor FROM st
+  WHERE closed_date IS NOT NULL AND len(succ) > 0 AND succ[len(succ)] IS NOT NULL GROUP BY ods_code),
+names AS (SELECT ods_code, max(ods_name) AS ods_name FROM st WHERE closed_date IS NULL GROUP BY ods_code),
+relab AS (SELECT d.*, COALESCE(sm.successor, d.hospital) AS hospital_code FROM detail d LEFT JOIN sm ON sm.predecessor = d.hospital),
+best AS (
+  SELECT r.hospital_code, arg_max(n.ods_name, length(n.ods_code)) AS name
+  FROM (SELECT DISTINCT hospital_code FROM relab) r JOIN names n ON starts_with(r.hospital_code, n.ods_code)
+  GROUP BY r.hospital_code),
+labelled AS (
+  SELECT relab.bnf_name, relab.hospital_code, COALESCE(best.name, relab.hospital_code) AS hospital,
+         relab.cd_category, relab.bnf_chapter, relab.actual_cost, relab.items
+  FROM relab LEFT JOIN best ON best.hospital_code = relab.hospital_code),
+totals AS (
+  SELECT bnf_name, CAST(COALESCE(sum(items), 0) AS BIGINT) AS items, COALESCE(sum(actual_cost), 0) AS actual_cost
+  FROM labelled WHERE bnf_name IS NOT NULL GROUP BY bnf_name),
+opn AS (SELECT * FROM st WHERE closed_date IS NULL),
+req AS (
+  SELECT request_id, COALESCE(regions, CAST([] AS VARCHAR[])) AS r, COALESCE(icbs, CAST([] AS VARCHAR[])) AS i,
+         COALESCE(trusts, CAST([] AS VARCHAR[])) AS t
+  FROM report_requests),
+vr AS (
+  SELECT DISTINCT request_id, region FROM (SELECT request_id, unnest(r) AS region FROM req)
+  WHERE region IN (SELECT region FROM opn WHERE region IS NOT NULL)),
+ci AS (SELECT DISTINCT request_id, icb FROM (SELECT request_id, unnest(i) AS icb FROM req) WHERE icb IS NOT NULL),
+vi AS (
+  SELECT DISTINCT ci.request_id, ci.icb FROM ci JOIN opn o ON o.icb = ci.icb
+  WHERE ci.request_id NOT IN (SELECT request_id FROM vr)
+     OR EXISTS (SELECT 1 FROM vr WHERE vr.request_id = ci.request_id AND vr.region = o.region)),
+ct AS (SELECT DISTINCT request_id, code FROM (SELECT request_id, unnest(t) AS code FROM req) WHERE code IS NOT NULL),
+vt AS (
+  SELECT DISTINCT ct.request_id, ct.code FROM ct JOIN opn o ON o.ods_code = ct.code
+  WHERE (ct.request_id NOT IN (SELECT request_id FROM vr)
+         OR EXISTS (SELECT 1 FROM vr WHERE vr.request_id = ct.request_id AND vr.region = o.region))
+    AND (ct.request_id NOT IN (SELECT request_id FROM vi)
+         OR EXISTS (SELECT 1 FROM vi WHERE vi.request_id = ct.request_id AND vi.icb = o.icb))),
+lists AS (
+  SELECT q.request_id,
+         COALESCE((SELECT list_sort(list(region)) FROM vr WHERE vr.request_id = q.request_id), CAST([] AS VARCHAR[])) AS valid_regions,
+         COALESCE((SELECT list_sort(list(icb)) FROM vi WHERE vi.request_id = q.request_id), CAST([] AS VARCHAR[])) AS valid_icbs,
+         COALESCE((SELECT list_sort(list(code)) FROM vt WHERE vt.request_id = q.request_id), CAST([] AS VARCHAR[])) AS valid_trusts
+  FROM req q),
+valid AS (
+  SELECT *, CASE WHEN len(valid_trusts) > 0 THEN 'trust' WHEN len(valid_icbs) > 0 THEN 'icb'
+                 WHEN len(valid_regions) > 0 THEN 'region' ELSE 'all' END AS level
+  FROM lists),
+sel AS (
+  SELECT request_id, unnest(valid_trusts) AS ods_code FROM valid WHERE level = 'trust'
+  UNION
+  SELECT v.request_id, o.ods_code FROM valid v JOIN opn o ON list_contains(v.valid_icbs, o.icb)
+  WHERE v.level = 'icb' AND (len(v.valid_regions) = 0 OR list_contains(v.valid_regions, o.region))
+  UNION
+  SELECT v.request_id, o.ods_code FROM valid v JOIN opn o ON list_contains(v.valid_regions, o.region) WHERE v.level = 'region'
+  UNION
+  SELECT v.request_id, o.ods_code FROM valid v, opn o WHERE v.level = 'all'),
+rscope AS (
+  SELECT request_id, ods_code, bool_and(via) AS via_successor FROM (
+    SELECT request_id, ods_code, false AS via FROM sel
+    UNION ALL
+    SELECT s.request_id, st.ods_code, true FROM sel s, st, earliest
+    WHERE st.closed_date IS NOT NULL AND st.closed_date >= earliest.m AND list_contains(st.succ, s.ods_code))
+  GROUP BY request_id, ods_code),
+rw AS (
+  SELECT q.request_id, COALESCE(q.start_date, w.window_start) AS window_start, COALESCE(q.end_date, w.window_end) AS window_end,
+         q.top_n, q.sort_by, COALESCE(q.cd_categories, CAST([] AS VARCHAR[])) AS cats,
+         COALESCE(q.chapters, CAST([] AS VARCHAR[])) AS chs, COALESCE(q.bnf_names, CAST([] AS VARCHAR[])) AS nms
+  FROM report_requests q LEFT JOIN win w ON true),
+rdet AS (
+  SELECT rw.request_id, p.bnf_name, p.hospital, p.cd_category, p.bnf_chapter,
+         sum(p.actual_cost) AS actual_cost, CAST(sum(p.items) AS BIGINT) AS items
+  FROM rw JOIN prescribing p ON p.month BETWEEN rw.window_start AND rw.window_end
+  WHERE p.hospital IS NOT NULL
+    AND EXISTS (SELECT 1 FROM rscope s WHERE s.request_id = rw.request_id AND starts_with(p.hospital, s.ods_code))
+  GROUP BY rw.request_id, p.bnf_name, p.hospital, p.cd_category, p.bnf_chapter),
+rrel AS (SELECT d.*, COALESCE(sm.successor, d.hospital) AS hospital_code FROM rdet d LEFT JOIN sm ON sm.predecessor = d.hospital),
+rbest AS (
+  SELECT r.hospital_code, arg_max(n.ods_name, length(n.ods_code)) AS name
+  FROM (SELECT DISTINCT hospital_code FROM rrel) r JOIN names n ON starts_with(r.hospital_code, n.ods_code)
+  GROUP BY r.hospital_code),
+rlab AS (
+  SELECT rrel.request_id, rrel.bnf_name, rrel.hospital_code, COALESCE(rbest.name, rrel.hospital_code) AS hospital,
+         rrel.cd_category, rrel.bnf_chapter, rrel.actual_cost, rrel.items
+  FROM rrel LEFT JOIN rbest ON rbest.hospital_code = rrel.hospital_code),
+vc AS (
+  SELECT DISTINCT request_id, c FROM (SELECT request_id, unnest(cats) AS c FROM rw) x
+  WHERE EXISTS (SELECT 1 FROM rlab l WHERE l.request_id = x.request_id AND l.cd_category = x.c)),
+f1 AS (
+  SELECT l.* FROM rlab l
+  WHERE l.request_id NOT IN (SELECT request_id FROM vc)
+     OR EXISTS (SELECT 1 FROM vc WHERE vc.request_id = l.request_id AND vc.c = l.cd_category)),
+vch AS (
+  SELECT DISTINCT request_id, c FROM (SELECT request_id, unnest(chs) AS c FROM rw) x
+  WHERE EXISTS (SELECT 1 FROM f1 l WHERE l.request_id = x.request_id AND l.bnf_chapter = x.c)),
+f2 AS (
+  SELECT l.* FROM f1 l
+  WHERE l.request_id NOT IN (SELECT request_id FROM vch)
+     OR EXISTS (SELECT 1 FROM vch WHERE vch.request_id = l.request_id AND vch.c = l.bnf_chapter)),
+vn AS (
+  SELECT DISTINCT request_id, c FROM (SELECT request_id, unnest(nms) AS c FROM rw) x
+  WHERE EXISTS (SELECT 1 FROM rlab l WHERE l.request_id = x.request_id AND l.bnf_name = x.c)),
+f3 AS (
+  SELECT l.* FROM f2 l
+  WHERE l.request_id NOT IN (SELECT request_id FROM vn)
+     OR EXISTS (SELECT 1 FROM vn WHERE vn.request_id = l.request_id AND vn.c = l.bnf_name)),
+rtot AS (
+  SELECT request_id, bnf_name, CAST(COALESCE(sum(items), 0) AS BIGINT) AS items, COALESCE(sum(actual_cost), 0) AS actual_cost
+  FROM f3 WHERE bnf_name IS NOT NULL GROUP BY request_id, bnf_name),
+ranked AS (
+  SELECT t.*, rw.top_n,
+         row_number() OVER (PARTITION BY t.request_id
+           ORDER BY CASE WHEN rw.sort_by = 'Cost' THEN CAST(t.actual_cost AS DECIMAL(38,5)) ELSE CAST(t.items AS DECIMAL(38,5)) END DESC,
+                    t.bnf_name) AS rank
+  FROM rtot t JOIN rw ON rw.request_id = t.request_id),
+notice AS (
+  SELECT s.request_id, st.ods_code, st.ods_name, st.closed_date,
+         '- ' || st.ods_name || ' (closed: ' || strftime(st.closed_date, '%-d %B %Y') || ')' AS line
+  FROM rscope s JOIN valid v ON v.request_id = s.request_id JOIN st ON st.ods_code = s.ods_code
+  WHERE v.level <> 'all' AND st.closed_date IS NOT NULL),
+counts AS (SELECT request_id, count(DISTINCT hospital) AS n FROM f3 GROUP BY request_id)
+SELECT r.request_id, CAST(r.rank AS INTEGER) AS product_rank, f.bnf_name,
+       CAST(row_number() OVER (PARTITION BY r.request_id, r.rank ORDER BY
+            CASE WHEN rw.sort_by = 'Cost' THEN f.actual_cost ELSE CAST(f.items AS DECIMAL(38,5)) END DESC NULLS LAST,
+            f.hospital ASC NULLS LAST,
+            CASE WHEN rw.sort_by = 'Cost' THEN CAST(f.items AS DECIMAL(38,5)) ELSE f.actual_cost END DESC NULLS LAST,
+            f.cd_category ASC NULLS LAST, f.bnf_chapter ASC NULLS LAST) AS INTEGER) AS row_rank,
+       f.hospital, f.cd_category, f.bnf_chapter, f.actual_cost, f.items
+FROM ranked r JOIN rw ON rw.request_id = r.request_id JOIN f3 f ON f.request_id = r.request_id AND f.bnf_name = r.bnf_name
+WHERE r.rank <= r.top_n AND r.request_id IN (SELECT request_id FROM counts WHERE n <> 1)
