@@ -1,4 +1,4 @@
-"""Compare a query's rows with reference SQL run by DuckDB over the same tables."""
+"""Compare a query's rows with expected-rows SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ TABLES = ["hospital_rx", "bnf", "bnf_map", "vmp", "ods", "landing_files", "repor
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "rxlens", "sql")
 
 
-def reference_sql(name: str) -> str | None:
+def expected_sql(name: str) -> str | None:
     path = os.path.join(SQL_DIR, f"{name}.sql")
     if not os.path.exists(path):
         return None

@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Each query with expected-rows SQL returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -19,6 +19,6 @@ def test_query_matches_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     df = getattr(jobs, name)(spark, data_dir)
     got = [tuple(r) for r in df.collect()]
-    ref_cols, ref_rows = oracle.duckdb_rows(data_dir, oracle.reference_sql(name))
+    ref_cols, ref_rows = oracle.duckdb_rows(data_dir, oracle.expected_sql(name))
     diff = oracle.compare(df.columns, got, ref_cols, ref_rows)
     assert diff is None, diff
