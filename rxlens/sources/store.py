@@ -42,12 +42,17 @@ def write_fact(fact: DataFrame, store: str) -> None:
 
 
 def _exists(spark: SparkSession, location: str) -> bool:
+    """Whether a table folder exists, even one written with no rows.
+
+    A declared schema makes Spark resolve the path without inferring a schema
+    from files, so an empty table still counts as present.
+    """
     try:
-        spark.read.format("parquet").load(location).schema
+        spark.read.format("parquet").schema("_present string").load(location).schema
         return True
     except Exception as err:
         text = str(err)
-        if "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
+        if "PATH_NOT_FOUND" in text or "Path does not exist" in text:
             return False
         raise
 

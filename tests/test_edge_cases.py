@@ -188,3 +188,12 @@ def test_refresh_cut_short_is_finished_by_the_next_run(spark, tmp_path, edge_dir
     again = rows(jobs.refresh_store(spark, edge_dir, store))[0]
     assert again == {"landed_month": "201905", "stored_month": "201905", "rebuilt": True}
     assert rows(jobs.refresh_store(spark, edge_dir, store))[0]["rebuilt"] is False
+
+
+def test_refresh_of_an_empty_fact_is_fresh_the_second_time(spark, tmp_path):
+    folder = write_edge_tables(spark, str(tmp_path / "empty-store"), raw_rows=[], landing_rows=[])
+    store = str(tmp_path / "store")
+    first = rows(jobs.refresh_store(spark, folder, store))[0]
+    assert first == {"landed_month": None, "stored_month": None, "rebuilt": True}
+    second = rows(jobs.refresh_store(spark, folder, store))[0]
+    assert second == {"landed_month": None, "stored_month": None, "rebuilt": False}
