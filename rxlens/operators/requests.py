@@ -161,25 +161,40 @@ def request_detail(detail: DataFrame, windows: DataFrame, labels: DataFrame) ->
     )
 
 
-def _choice_filter(rows: DataFrame, present_in: DataFrame, requests: DataFrame, list_col: str, value_col: str) -> DataFrame:
-    """Keep rows whose value is among the request's choices that occur in ``present_in``.
-
-    A request whose choices all fail to occur has the filter off.
-    """
-    chosen = _explode(requests, list_col, value_col)
-    present = present_in.select(RID, value_col).where(F.col(value_col).isNotNull()).distinct()
-    valid = chosen.join(present, [RID, value_col], "left_semi")
-    active = _flag(valid.select(RID).distinct(), "_active")
-    ok = _flag(valid, "_ok")
-    kept = rows.join(active, RID, "left").join(ok, [RID, value_col], "left")
-    return kept.where(F.col("_active").isNull() | F.col("_ok").isNotNull()).drop("_active", "_ok")
+def _chosen(list_col: str, value_col: str):
+    """Whether the row's value is among the request's choices (false for nulls)."""
+    return F.coalesce(F.array_contains(_list(list_col), F.col(value_col)), F.lit(False))
 
 
 def filtered_detail(labelled: DataFrame, requests: DataFrame) -> DataFrame:
-    """Category, then chapter (choices present after the category filter), then name filters."""
-    by_category = _choice_filter(labelled, labelled, requests, "cd_categories", "cd_category")
-    by_chapter = _choice_filter(by_category, by_category, requests, "chapters", "bnf_chapter")
-    return _choice_filter(by_chapter, labelled, requests, "bnf_names", "bnf_name")
+    """Category, then chapter, then name filters, each on only when a choice occurs.
+
+    A category choice counts when it occurs in the request's detail; a chapter
+    choice when it occurs among rows that pass the category filter; a name
+    choice when it occurs in the unfiltered detail. Because a row's own value
+    always occurs, a row passes a filter that is on exactly when its value is
+    chosen. Whether each filter is on is one aggregation per request; the
+    choice lists come from the requests table (one row per request).
+    """
+    lists = requests.select(RID, "cd_categories", "chapters", "bnf_names")
+    rows = labelled.join(lists, RID).withColumns(
+        {
+            "_in_cat": _chosen("cd_categories", "cd_category"),
+            "_in_ch": _chosen("chapters", "bnf_chapter"),
+            "_in_name": _chosen("bnf_names", "bnf_name"),
+        }
+    )
+    flags = rows.groupBy(RID).agg(
+        F.max("_in_cat").alias("_cat_on"),
+        F.max("_in_ch").alias("_ch_any"),
+        F.max(F.col("_in_ch") & F.col("_in_cat")).alias("_ch_in_cat"),
+        F.max("_in_name").alias("_name_on"),
+    )
+    flags = flags.withColumn("_ch_on", F.when(F.col("_cat_on"), F.col("_ch_in_cat")).otherwise(F.col("_ch_any")))
+    kept = rows.join(flags.select(RID, "_cat_on", "_ch_on", "_name_on"), RID).where(
+        (~F.col("_cat_on") | F.col("_in_cat")) & (~F.col("_ch_on") | F.col("_in_ch")) & (~F.col("_name_on") | F.col("_in_name"))
+    )
+    return kept.select(*labelled.columns)
 
 
 def _metric(sort_by):
