@@ -22,6 +22,7 @@ from rxlens.operators import requests as request_ops
 from rxlens.operators import scope as scope_ops
 from rxlens.operators import trends as trend_ops
 from rxlens.functions.codes import NO_CD_STATUS
+from rxlens.operators.requests import RID
 from rxlens.plans.broadcast import bounded_broadcast, settle
 from rxlens.sources import tables
 
@@ -153,9 +154,17 @@ class RequestSet:
         self.ws = ws
         self.requests = requests
 
+    @cached_property
+    def plan(self) -> DataFrame:
+        """Each request's valid selection, scope group, resolved window and settings, written once."""
+        start, end = self.ws.window or (None, None)
+        valid = request_ops.valid_selection(self.requests, self.ws.status)
+        windows = request_ops.request_windows(self.requests, valid, start, end)
+        return settle(windows.join(valid.drop("level"), RID))
+
     @cached_property
     def valid(self) -> DataFrame:
-        return settle(request_ops.valid_selection(self.requests, self.ws.status))
+        return self.plan.select(RID, "valid_regions", "valid_icbs", "valid_trusts", "level")
 
     @cached_property
     def scopes(self) -> DataFrame:
@@ -167,8 +176,10 @@ class RequestSet:
 
     @cached_property
     def windows(self) -> DataFrame:
-        start, end = self.ws.window or (None, None)
-        return settle(request_ops.request_windows(self.requests, self.valid, start, end))
+        return self.plan.select(
+            RID, "scope_group", "level", "window_start", "window_end", "top_n", "sort_by",
+            "cd_categories", "chapters", "bnf_names",
+        )
 
     @cached_property
     def matched(self) -> DataFrame:
