@@ -137,16 +137,34 @@ def request_windows(requests: DataFrame, valid: DataFrame, default_start, defaul
     )
 
 
-def group_detail(base: DataFrame, matched: DataFrame, windows: DataFrame) -> DataFrame:
+def window_months(windows: DataFrame, first_month, last_month) -> DataFrame:
+    """(scope_group, window_start, window_end, month) for every month start inside each distinct window.
+
+    Windows are clipped to the data's first and last month, so a window
+    contributes at most one row per month of history. Turning the window into
+    months lets the detail join on (scope group, month) by equality instead of
+    testing every row against every window of its group.
+    """
+    keys = windows.select("scope_group", "window_start", "window_end").distinct()
+    ws, we = F.col("window_start"), F.col("window_end")
+    first = F.when(F.dayofmonth(ws) == 1, ws).otherwise(F.add_months(F.trunc(ws, "MM"), 1))
+    first = F.greatest(first, F.lit(first_month).cast("date"))
+    last = F.least(F.trunc(we, "MM"), F.lit(last_month).cast("date"))
+    return keys.where(first <= last).select(
+        "scope_group", "window_start", "window_end",
+        F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month"),
+    )
+
+
+def group_detail(base: DataFrame, matched: DataFrame, months: DataFrame) -> DataFrame:
     """Detail per distinct (scope group, window).
 
     ``base`` holds lines pre-summed per month, product, hospital, category and
-    chapter; ``matched`` is (scope_group, hospital).
+    chapter; ``matched`` is (scope_group, hospital); ``months`` comes from
+    ``window_months``.
     """
-    keys = windows.select("scope_group", "window_start", "window_end").distinct()
-    joined = base.join(matched, "hospital").join(keys, "scope_group")
-    in_window = joined.where(F.col("month").between(F.col("window_start"), F.col("window_end")))
-    return in_window.groupBy("scope_group", "window_start", "window_end", "bnf_name", "hospital", "cd_category", "bnf_chapter").agg(
+    joined = base.join(matched, "hospital").join(months, ["scope_group", "month"])
+    return joined.groupBy("scope_group", "window_start", "window_end", "bnf_name", "hospital", "cd_category", "bnf_chapter").agg(
         F.sum("actual_cost").cast("decimal(38,5)").alias("actual_cost"), F.sum("items").cast("bigint").alias("items")
     )
 

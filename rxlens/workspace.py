@@ -209,7 +209,9 @@ class RequestSet:
             "cd_category", F.coalesce(F.col("_raw_category"), F.lit(NO_CD_STATUS))
         )
         base = report_ops.sum_measures(lines, ["month", "bnf_name", "hospital", "cd_category", "bnf_chapter"])
-        grouped = request_ops.group_detail(base, self.matched, self.windows)
+        first_month, last_month = self.ws.month_bounds
+        months = request_ops.window_months(self.windows, first_month, last_month)
+        grouped = request_ops.group_detail(base, self.matched, months)
         return settle(request_ops.request_detail(grouped, self.windows, self.ws.labels))
 
     @cached_property
