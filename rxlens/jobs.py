@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rxlens.operators import approx as approx_ops
 from rxlens.operators import fact as fact_ops
@@ -20,7 +19,6 @@ from rxlens.operators import freshness as fresh_ops
 from rxlens.operators import organisations as org_ops
 from rxlens.operators import quality as quality_ops
 from rxlens.operators import report as report_ops
-from rxlens.operators import scope as scope_ops
 from rxlens.operators import trends as trend_ops
 from rxlens.plans.graph import follow_links
 from rxlens.session import scratch_location
