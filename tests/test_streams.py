@@ -38,3 +38,32 @@ def test_refresh_on_landing_rebuilds_once(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     decisions = jobs.refresh_on_landing(spark, d).collect()
     assert len(decisions) == 1 and decisions[0]["rebuilt"] is True
+
+
+def test_fact_stream_restarts_without_losing_or_repeating_rows(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from rxlens.sources.tables import read_sources
+    from rxlens.streaming import jobs as stream_jobs
+
+    source = os.path.join(data_root, "sf0.001")
+    folder = os.path.join(scratch, "data")
+    for name in ("bnf", "bnf_map", "vmp"):
+        spark.read.parquet(os.path.join(source, f"{name}.parquet")).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    raw = spark.read.parquet(os.path.join(source, "hospital_rx.parquet"))
+    raw_dir = os.path.join(folder, "hospital_rx.parquet")
+    early = (F.col("period") < 202201) & (F.xxhash64(*raw.columns) % 5 != 0)
+    raw.where(early).coalesce(1).write.mode("append").parquet(raw_dir)
+    table, checkpoint = os.path.join(scratch, "fact"), os.path.join(scratch, "checkpoint")
+
+    first = stream_jobs.build_fact_streaming(spark, folder, read_sources(spark, folder), table, checkpoint)
+    same(first, jobs.prescribing_fact(spark, folder))
+
+    # new lines land, late rows for earlier months among them; the restarted stream adds only those
+    raw.where(~early).coalesce(1).write.mode("append").parquet(raw_dir)
+    second = stream_jobs.build_fact_streaming(spark, folder, read_sources(spark, folder), table, checkpoint)
+    same(second, jobs.prescribing_fact(spark, source))
+
+    # a restart with nothing new changes nothing
+    third = stream_jobs.build_fact_streaming(spark, folder, read_sources(spark, folder), table, checkpoint)
+    same(third, jobs.prescribing_fact(spark, source))
