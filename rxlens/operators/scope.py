@@ -77,8 +77,3 @@ def trust_scopes(status: DataFrame, edges: DataFrame) -> DataFrame:
     """For each open code T: T itself and the closed codes that name T as a successor."""
     trusts = open_codes(status).select(F.col("ods_code").alias("trust"), "ods_code")
     return widen_with_predecessors(trusts, edges, ["trust"])
-
-
-def region_selection(status: DataFrame) -> DataFrame:
-    """(region, ods_code) of open organisations with a region."""
-    return open_orgs(status).where(F.col("region").isNotNull()).select("region", "ods_code").distinct()

@@ -77,24 +77,20 @@ def read_landing_listing(spark: SparkSession, data_dir: str, fmt: str = "parquet
     return read_table(spark, data_dir, "landing_files", schemas.LANDING_FILES, fmt)
 
 
-def list_landing_files(spark: SparkSession, directory: str, glob: str = "*") -> DataFrame:
-    """List file paths under a folder without reading their contents.
+def list_landing_files(spark: SparkSession, root: str, prefix: str = "landing/hosp-rx/") -> DataFrame:
+    """Names of the files under ``<root>/<prefix>``, as object names starting with ``prefix``.
 
-    Uses the ``binaryFile`` source with only ``path`` selected, so Spark never
-    loads the bytes. Zero-byte files are skipped by that source. An empty or
-    missing folder yields no rows rather than an error.
+    Only names are listed, never contents: Spark's file index lists the folder
+    and ``inputFiles`` returns every file in it, zero-byte uploads included
+    (scanning the files would skip empty ones). Hidden files (``_``, ``.``)
+    are not listed. A missing folder lists nothing.
     """
+    location = f"{root.rstrip('/')}/{prefix.strip('/')}"
     try:
-        listed = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", glob)
-            .option("recursiveFileLookup", "true")
-            .load(directory)
-            .select(F.col("path").alias("name"), F.col("length").alias("size_bytes"), F.col("modificationTime").alias("updated"))
-        )
-        listed.schema  # resolves the folder eagerly so a missing one is caught here
-        return listed
-    except Exception as err:  # a folder that does not exist lists nothing
+        files = spark.read.format("binaryFile").load(location).inputFiles()
+    except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
-        return spark.createDataFrame([], schemas.LANDING_FILES)
+        files = []
+    names = sorted(prefix.rstrip("/") + "/" + f.rstrip("/").rsplit("/", 1)[-1] for f in files)
+    return spark.createDataFrame([(n,) for n in names], "name string")

@@ -2,9 +2,14 @@
 
 A ``Workspace`` reads the inputs once and hands out the DataFrames that many
 jobs share: organisation status, succession, scope, hospital labels and the
-classified raw lines. The only eager step is ``month_bounds``: a one-row lookup
-of the fact's first and last month, turned into literals so that the window and
-the scope cut-off reach the Parquet scan as plain period comparisons.
+classified raw lines. Building a job runs a few small eager steps, none of
+which touches more than one column of the raw lines:
+
+- ``month_bounds``, a one-row lookup of the fact's first and last month, turned
+  into literals so that the window and the scope cut-off reach the Parquet scan
+  as plain period comparisons;
+- writing small results that feed many joins as tables (``settle``);
+- counting derived key sets before broadcasting them (``bounded_broadcast``).
 """
 
 from __future__ import annotations
@@ -146,8 +151,8 @@ class Workspace:
 class RequestSet:
     """All saved requests (or any table shaped like them) answered together.
 
-    ``requests`` has the columns of ``report_requests``; ``request_id`` may be
-    any type that identifies a request.
+    ``requests`` has the columns of ``report_requests``, one row per request;
+    ``request_id`` may be any type that identifies a request.
     """
 
     def __init__(self, ws: Workspace, requests: DataFrame):
