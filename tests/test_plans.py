@@ -35,3 +35,24 @@ def test_window_reaches_the_scan_as_a_period_filter(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     text = plan_text(jobs.product_detail(spark, d))
     assert "PushedFilters: [IsNotNull(period), GreaterThanOrEqual(period,2019" in text or "GreaterThanOrEqual(period,202" in text
+
+
+def test_scope_without_broadcast_gives_the_same_rows(spark, data_root):
+    from rxlens.operators import scope as scope_ops
+    from rxlens.plans.broadcast import bounded_broadcast
+    from rxlens.workspace import Workspace
+    from tests.oracle import as_multiset
+
+    ws = Workspace(spark, os.path.join(data_root, "sf0.001"))
+    matched = scope_ops.hospitals_in_scope(ws.raw_hospitals, ws.scope_all)
+    lines = ws.lines()
+    within = as_multiset([tuple(r) for r in scope_ops.in_scope(lines, bounded_broadcast(matched)).collect()])
+    # over the bound no hint is added; with Spark's own size-based broadcast off too, the join shuffles
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        over_bound = scope_ops.in_scope(lines, bounded_broadcast(matched, max_rows=0))
+        assert "BroadcastHashJoin LeftSemi" not in plan_text(over_bound)
+        assert as_multiset([tuple(r) for r in over_bound.collect()]) == within
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
