@@ -67,3 +67,31 @@ def test_fact_stream_restarts_without_losing_or_repeating_rows(spark, data_root,
     # a restart with nothing new changes nothing
     third = stream_jobs.build_fact_streaming(spark, folder, read_sources(spark, folder), table, checkpoint)
     same(third, jobs.prescribing_fact(spark, source))
+
+
+def test_trend_stream_restarts_without_losing_or_repeating_rows(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from rxlens.streaming import jobs as stream_jobs
+    from rxlens.workspace import Workspace
+
+    source = os.path.join(data_root, "sf0.001")
+    folder = os.path.join(scratch, "data")
+    for name in ("bnf", "bnf_map", "vmp", "ods"):
+        spark.read.parquet(os.path.join(source, f"{name}.parquet")).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    raw = spark.read.parquet(os.path.join(source, "hospital_rx.parquet"))
+    raw_dir = os.path.join(folder, "hospital_rx.parquet")
+    early = (F.col("period") < 202201) & (F.xxhash64(*raw.columns) % 5 != 0)
+    raw.where(early).coalesce(1).write.mode("append").parquet(raw_dir)
+    partials, checkpoint = os.path.join(scratch, "partials"), os.path.join(scratch, "checkpoint")
+    scope = Workspace(spark, source).scope_all  # the whole history's first month fixes the scope
+
+    def run():
+        ws = Workspace(spark, folder)
+        stream_jobs._run(stream_jobs.streaming_monthly_totals(spark, folder, ws.sources, scope, partials, checkpoint))
+        return stream_jobs.read_trend(spark, partials)
+
+    run()
+    raw.where(~early).coalesce(1).write.mode("append").parquet(raw_dir)
+    same(run(), jobs.monthly_totals(spark, source))
+    same(run(), jobs.monthly_totals(spark, source))
