@@ -195,17 +195,23 @@ class RequestSet:
         lines = self.ws.lines(first_period, last_period)
         return scope_ops.in_scope(lines, self.matched)
 
+    @cached_property
+    def _window_stats(self):
+        """Earliest window start, latest window end and largest ranking size, in one lookup."""
+        return self.windows.agg(
+            F.min("window_start").alias("s"), F.max("window_end").alias("e"), F.max("top_n").alias("n")
+        ).first()
+
     @cached_property
     def period_range(self) -> tuple[int | None, int | None]:
-        row = self.windows.agg(F.min("window_start").alias("s"), F.max("window_end").alias("e")).first()
+        row = self._window_stats
         if row["s"] is None or row["e"] is None:
             return None, None
         return report_ops.first_period_on_or_after(row["s"]), report_ops.last_period_on_or_before(row["e"])
 
     @cached_property
     def max_n(self) -> int:
-        row = self.requests.agg(F.max("top_n").alias("n")).first()
-        return int(row["n"] or 0)
+        return int(self._window_stats["n"] or 0)
 
     @cached_property
     def detail(self) -> DataFrame:
