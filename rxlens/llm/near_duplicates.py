@@ -16,8 +16,8 @@ The steps, none of which lists all pairs within a group of copies:
 3. Each set is compared with the smallest set under each of its shingles. The
    links found join most groups of copies into one component each.
 4. Only pairs of sets from different components remain. Size and parity sketch
-   bound their overlap, the shared prefix shingles are counted, and the rest are
-   verified on their full sets.
+   bound their overlap, and so does the number of prefix shingles they share.
+   Pairs that can still be similar are verified on their full sets.
 
 Postings of a very frequent shingle are split over several tasks; where that
 happens they are all kept, so no pair is lost. Sets are identified by 64-bit
@@ -249,15 +249,26 @@ def _can_be_similar(per_mille: int) -> Column:
     return (smaller * 1000 >= larger * per_mille) & ((both - differing) * (1000 + per_mille) >= both * 2 * per_mille)
 
 
+def _shares_enough(common: Column, per_mille: int) -> Column:
+    """Whether ``common`` shared prefix shingles leave room for the similarity.
+
+    One of the two prefixes ends first in the order of all shingles. What its
+    set has of the other lies in that prefix, or else beyond its end, where a
+    set of ``n`` has fewer than ``n`` times the similarity, rounded up.
+    """
+    beyond = F.ceil(F.greatest("a.n_shingles", "b.n_shingles") * per_mille / 1000) - 1
+    return (common + beyond) * (1000 + per_mille) >= (F.col("a.n_shingles") + F.col("b.n_shingles")) * per_mille
+
+
 def _pairs_with_pivot(shared: DataFrame, sets: DataFrame, per_mille: int) -> DataFrame:
     """Each set with the pivot under which most of its shingles are posted."""
     pairs = shared.where("set_id <> pivot").groupBy("set_id", "pivot").count()
-    pairs = pairs.groupBy("set_id").agg(F.max(F.struct("count", "pivot"))["pivot"].alias("pivot"))
+    pairs = pairs.groupBy("set_id").agg(F.max(F.struct("count", "pivot")).alias("most")).select("set_id", "most.*")
     return (
         pairs.alias("p")
         .join(sets.alias("a"), F.col("p.set_id") == F.col("a.set_id"))
         .join(sets.alias("b"), F.col("p.pivot") == F.col("b.set_id"))
-        .where(_can_be_similar(per_mille))
+        .where(_can_be_similar(per_mille) & _shares_enough(F.col("count"), per_mille))
         .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
     )
 
@@ -276,10 +287,10 @@ def _pairs_across(shared: DataFrame, sets: DataFrame, joined: DataFrame, per_mil
         (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component")) & _can_be_similar(per_mille),
     )
     return (
-        pairs.groupBy(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
+        pairs.groupBy("a.set_id", "b.set_id", "a.n_shingles", "b.n_shingles")
         .agg(F.count("*").alias("common"), F.min(F.least("a.matches", "b.matches")).alias("needed"))
-        .where("common >= needed")
-        .select("a", "b")
+        .where((F.col("common") >= F.col("needed")) & _shares_enough(F.col("common"), per_mille))
+        .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
     )
 
 
