@@ -41,7 +41,7 @@ def write_fact(fact: DataFrame, store: str) -> None:
     materialise(ordered, table_path(store, FACT_TABLE), ["month"])
 
 
-def _exists(spark: SparkSession, location: str) -> bool:
+def path_exists(spark: SparkSession, location: str) -> bool:
     """Whether a table folder exists, even one written with no rows.
 
     A declared schema makes Spark resolve the path without inferring a schema
@@ -59,7 +59,7 @@ def _exists(spark: SparkSession, location: str) -> bool:
 
 def tables_present(spark: SparkSession, store: str) -> bool:
     """Whether both stored tables exist and can be read."""
-    return _exists(spark, table_path(store, ODS_TABLE)) and _exists(spark, table_path(store, FACT_TABLE))
+    return path_exists(spark, table_path(store, ODS_TABLE)) and path_exists(spark, table_path(store, FACT_TABLE))
 
 
 def read_fact(spark: SparkSession, store: str) -> DataFrame:
