@@ -13,8 +13,8 @@ The steps, none of which lists all pairs within a group of copies:
    parity sketch) and adds to a fixed-size table of shingle frequencies.
 2. A second pass writes each distinct set's prefix as postings. Postings of a
    shingle are met in sorted order; those no other set shares are dropped.
-3. Each set is compared with the smallest set under each of its shingles. The
-   links found join most groups of copies into one component each.
+3. Each set is compared with the set that comes first under most of its
+   shingles. The links found join most groups of copies into one component each.
 4. Only pairs of sets from different components remain. Size and parity sketch
    bound their overlap, and so does the number of prefix shingles they share.
    Pairs that can still be similar are verified on their full sets.
@@ -70,11 +70,11 @@ def near_duplicate_components(documents: DataFrame, n: int = 5, similarity: floa
     frequency = _frequencies(described.where("slot is not null"))
 
     postings = texts.mapInArrow(
-        _postings(n, per_mille, frequency), "home bigint, shingle bigint, set_id bigint, matches int, split boolean"
+        _postings(n, per_mille, frequency), "home bigint, shingle bigint, own int, set_id bigint, matches int, split boolean"
     )
     shared = settle(
         postings.repartition("home")
-        .sortWithinPartitions("home", "shingle", "set_id")
+        .sortWithinPartitions("home", "shingle", "own", "set_id")
         .mapInArrow(_shared, "shingle bigint, set_id bigint, matches int, pivot bigint")
     )
     partners = shared.select("set_id").distinct()
@@ -192,16 +192,20 @@ def _postings(n: int, per_mille: int, frequency: np.ndarray) -> Callable[[Iterat
             owner = np.repeat(np.arange(len(size)), length)
             prefix = shingles[np.arange(len(owner)) - np.repeat(np.cumsum(length) - length - at, length)]
             pieces = parts[_slot(prefix)]
+            # The original of many edited copies has few rare shingles of its own, so it comes first under theirs.
+            rare = np.bincount(owner, weights=prefix >> np.uint64(HASH_BITS) == 0, minlength=len(size))
+            own = (1000 * rare // length).astype(np.int32)
             home = mix(prefix + mix(ids.view(np.uint64)[owner] % pieces))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(home.view(np.int64)),
                     pa.array(prefix.view(np.int64)),
+                    pa.array(own[owner]),
                     pa.array(ids[owner]),
                     pa.array(matches[owner].astype(np.int32)),
                     pa.array(pieces > 1),
                 ],
-                names=["home", "shingle", "set_id", "matches", "split"],
+                names=["home", "shingle", "own", "set_id", "matches", "split"],
             )
 
     return run

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxlens.llm.chat_samples import render_chats
 from rxlens.llm.language_id import identify_languages, learn_profiles
 from rxlens.llm.near_duplicates import near_duplicate_components
 from rxlens.llm.nearest_neighbours import nearest_neighbours
@@ -73,3 +74,8 @@ def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
     profiles = learn_profiles(documents.where(~held_out))
     predicted = identify_languages(documents.select("doc_id", "text"), profiles)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def rendered_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """All logged conversations that begin no longer one, as training text."""
+    return render_chats(_table(spark, folder, "conversations"))
