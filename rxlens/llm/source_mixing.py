@@ -20,7 +20,7 @@ from rxlens.llm.words import WORD
 from rxlens.plans.broadcast import bounded_broadcast, settle
 
 # Documents of one source that one running total covers, on average.
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 2_000
 
 
 def rotating_schedule(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), tilt: float = 0.5) -> DataFrame:
