@@ -273,7 +273,7 @@ def labelled_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names, categories and chapters on offer as product filters."""
-    return _sorted_small(report_ops.product_options(Workspace(spark, data_dir).labelled), "facet", "value")
+    return report_ops.product_options(Workspace(spark, data_dir).labelled)
 
 
 def filtered_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,12 +446,12 @@ def spend_anomaly_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_products_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct products and hospitals per month of the fact."""
-    return approx_ops.distinct_per_month(Workspace(spark, data_dir).fact())
+    return approx_ops.distinct_per_month(Workspace(spark, data_dir).lines())
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products holding at least 1% of all items in the fact."""
-    return approx_ops.heavy_products(Workspace(spark, data_dir).fact())
+    return approx_ops.heavy_products(Workspace(spark, data_dir).lines())
 
 
 def approx_trust_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,22 +125,6 @@ def generic_codes(raw_codes: DataFrame, vmp: DataFrame) -> DataFrame:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread lines over all cores when the scan yields fewer splits than the session runs.
-
-    A raw table stored as one small file (one row group) is read by a single
-    task, and the dictionary joins would then run on one core. A large table
-    arrives in many splits and passes through unchanged, so the extra shuffle
-    is only ever paid on inputs small enough for it to be cheap.
-    """
-    if df.isStreaming:
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def classified_lines(raw_since: DataFrame, sources: Sources) -> DataFrame:
     """Raw lines joined to the four dictionaries, before aggregation.
 
@@ -156,7 +140,7 @@ def classified_lines(raw_since: DataFrame, sources: Sources) -> DataFrame:
         F.col("bnf_code").alias("_generic"), F.col("controlinfo_cat").alias("_raw_category")
     )
     b = sources.bnf.select(F.col("presentation_code").alias("_pcode"), F.col("presentation").alias("_pname"))
-    rx = spread(raw_since)
+    rx = raw_since
     joined = (
         rx.join(ch, chapter_prefix(rx["bnf_code"]) == ch["_chapter_code"], "inner")
         .join(m, rx["bnf_code"] == m["_former"], "left")

@@ -71,10 +71,11 @@ def refresh_for_month(
 
     A rebuild is marked as started before anything is written and as finished
     after the fact is written, so a store whose last rebuild was cut short is
-    never taken as fresh, and the next run rebuilds it.
+    never taken as fresh, and the next run rebuilds it. A store without a mark
+    is judged by its tables alone.
     """
     present = store_io.tables_present(spark, store)
-    stored = store_io.stored_month(spark, store) if present else None
+    stored = store_io.stored_month(spark, store)
     fresh = present and landed == stored and store_io.refresh_complete(spark, store)
     if not fresh:
         store_io.mark_refresh(spark, store, landed, complete=False)
@@ -102,7 +103,7 @@ def upsert_months(spark: SparkSession, sources: Sources, store: str, months: lis
     periods = [m.year * 100 + m.month for m in months]
     wanted = F.col("month").isin(*months)
     rebuilt = build_fact(sources, periods[0], periods[-1]).where(wanted)
-    rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format("parquet").partitionBy(
+    store_io.by_month(rebuilt).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format("parquet").partitionBy(
         "month"
     ).save(location)
     bounds = kept_lines(

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxlens.functions.codes import strip_space
-from rxlens.operators.fact import RAW_COLUMNS, chapter_list, kept_lines
+from rxlens.functions.codes import chapter_prefix, strip_space
+from rxlens.operators.fact import RAW_COLUMNS, chapter_codes, chapter_list
 from rxlens.operators.organisations import with_closed_date
 from rxlens.operators.scope import prefix_matches
 from rxlens.plans.broadcast import bounded_broadcast, settle
@@ -65,16 +65,20 @@ def fact_conservation(raw_since: DataFrame, bnf: DataFrame, fact: DataFrame) ->
     """Raw, kept and fact totals per month, and whether the fact balances the kept lines."""
     zero_cost = F.lit(0).cast("decimal(38,5)")
 
-    def sums(df, items, cost, prefix):
-        return df.groupBy("month").agg(
+    def sums(items, cost, prefix):
+        return [
             F.coalesce(F.sum(items), F.lit(0)).cast("bigint").alias(f"{prefix}_items"),
             F.coalesce(F.sum(cost).cast("decimal(38,5)"), zero_cost).alias(f"{prefix}_cost"),
-        )
+        ]
 
-    raw = sums(raw_since, "total_items", "total_actual_cost", "raw")
-    kept = sums(kept_lines(raw_since, bnf), "total_items", "total_actual_cost", "kept")
-    built = sums(fact, "items", "actual_cost", "fact")
-    out = raw.join(kept, "month", "left").join(built, "month", "left")
+    codes = chapter_codes(bnf).distinct()
+    lines = raw_since.join(codes, chapter_prefix(raw_since["bnf_code"]) == codes["chapter_code"], "left")
+    when_kept = lambda column: F.when(F.col("chapter_code").isNotNull(), F.col(column))
+    raw = lines.groupBy("month").agg(
+        *sums("total_items", "total_actual_cost", "raw"), *sums(when_kept("total_items"), when_kept("total_actual_cost"), "kept")
+    )
+    built = fact.groupBy("month").agg(*sums("items", "actual_cost", "fact"))
+    out = raw.join(built, "month", "left")
     filled = {
         "kept_items": F.coalesce("kept_items", F.lit(0)).cast("bigint"),
         "kept_cost": F.coalesce(F.col("kept_cost"), zero_cost),

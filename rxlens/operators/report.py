@@ -104,11 +104,10 @@ def labelled_detail(detail: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def product_options(labelled: DataFrame) -> DataFrame:
-    facets = [
-        labelled.select(F.lit(name).alias("facet"), F.col(name).alias("value"))
-        for name in ("bnf_name", "cd_category", "bnf_chapter")
-    ]
-    out = facets[0].unionByName(facets[1]).unionByName(facets[2])
+    """Distinct names, categories and chapters, from one pass over the detail."""
+    names = ("bnf_name", "cd_category", "bnf_chapter")
+    facets = F.array(*[F.struct(F.lit(name).alias("facet"), F.col(name).alias("value")) for name in names])
+    out = labelled.select(F.inline(facets))
     return out.where(F.col("value").isNotNull()).distinct()
 
 

@@ -20,8 +20,8 @@ TREND_ORIGIN = dt.date(2019, 1, 1)
 ANOMALY_THRESHOLD = 3.5
 # Scales the median absolute deviation to a standard deviation under normality.
 MAD_SCALE = 0.6745
-# Fewest months of history a trust needs before its months are judged.
-MIN_ANOMALY_MONTHS = 6
+# Scales the mean absolute deviation likewise, where more than half of a trust's months are equal.
+MEAN_SCALE = 0.797885
 
 
 def hospital_month_sums(lines: DataFrame) -> DataFrame:
@@ -56,16 +56,20 @@ def items_trend_fit(monthly: DataFrame, key: str = "ods_code", min_months: int =
 def spend_anomaly_months(monthly: DataFrame, key: str = "ods_code") -> DataFrame:
     """Trust months whose cost is far from the trust's median, in units of its median absolute deviation.
 
-    A trust's months are a bounded group (one row per month of history), so the
-    exact median is computed per group.
+    That deviation is zero when more than half of a trust's months are equal;
+    the mean absolute deviation then takes its place. A trust's months are a
+    bounded group (one row per month of history), so the exact median is
+    computed per group.
     """
     costs = monthly.where(F.col("actual_cost").isNotNull()).select(key, "month", F.col("actual_cost").cast("double").alias("cost"))
-    centre = costs.groupBy(key).agg(F.median("cost").alias("median_cost"), F.count(F.lit(1)).alias("_months"))
+    centre = costs.groupBy(key).agg(F.median("cost").alias("median_cost"))
     dev = costs.join(centre, key).withColumn("_abs_dev", F.abs(F.col("cost") - F.col("median_cost")))
-    spread = dev.groupBy(key).agg(F.median("_abs_dev").alias("mad_cost"))
-    scored = dev.join(spread, key).where(F.col("_months") >= MIN_ANOMALY_MONTHS)
-    z = F.when(F.col("mad_cost") > 0, F.lit(MAD_SCALE) * (F.col("cost") - F.col("median_cost")) / F.col("mad_cost"))
-    scored = scored.withColumn("robust_z", z)
+    spread = dev.groupBy(key).agg(F.median("_abs_dev").alias("mad_cost"), F.avg("_abs_dev").alias("_mean_dev"))
+    away = F.col("cost") - F.col("median_cost")
+    z = F.when(F.col("mad_cost") > 0, MAD_SCALE * away / F.col("mad_cost")).when(
+        F.col("_mean_dev") > 0, MEAN_SCALE * away / F.col("_mean_dev")
+    )
+    scored = dev.join(spread, key).withColumn("robust_z", z)
     flagged = scored.where(F.abs("robust_z") > ANOMALY_THRESHOLD)
     return flagged.select(
         key, "month", F.col("cost").alias("actual_cost"), "median_cost", "mad_cost", "robust_z",

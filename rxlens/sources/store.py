@@ -31,14 +31,19 @@ def materialise(df: DataFrame, location: str, partition_by: list[str] | None = N
 def write_fact(fact: DataFrame, store: str) -> None:
     """Replace the stored fact, one folder per month.
 
-    Rows are range-partitioned on month and hospital first, so each write task
+    Rows are range-partitioned by month first, so each write task
     holds a contiguous slice of months and writes about one file, instead of
     every task writing a small file into every month folder. With adaptive
     execution the range sample is taken from the aggregation's shuffle output,
     not from the raw lines.
     """
-    ordered = fact.repartitionByRange("month", "hospital").sortWithinPartitions("month", "hospital")
-    materialise(ordered, table_path(store, FACT_TABLE), ["month"])
+    materialise(by_month(fact), table_path(store, FACT_TABLE), ["month"])
+
+
+def by_month(fact: DataFrame) -> DataFrame:
+    """The fact ranged by month, hospital and product, so that no month or hospital is bound to one task."""
+    keys = ["month", "hospital", "bnf_code"]
+    return fact.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
 def path_exists(spark: SparkSession, location: str) -> bool:
@@ -88,9 +93,9 @@ def mark_refresh(spark: SparkSession, store: str, landed: str | None, complete:
 
 
 def refresh_complete(spark: SparkSession, store: str) -> bool:
-    """Whether the last refresh of the store finished; false when it never ran or was cut short."""
-    try:
-        row = spark.read.format("parquet").load(table_path(store, STATE_TABLE)).first()
-    except Exception:
-        return False
+    """Whether no refresh of the store was cut short. A store without a mark was written whole."""
+    location = table_path(store, STATE_TABLE)
+    if not path_exists(spark, location):
+        return True
+    row = spark.read.schema("landed_month string, complete boolean").parquet(location).first()
     return bool(row is not None and row["complete"])

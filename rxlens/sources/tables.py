@@ -6,6 +6,8 @@ format defaults to Parquet; any Spark file format can be named instead.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,5 +94,5 @@ def list_landing_files(spark: SparkSession, root: str, prefix: str = "landing/ho
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
         files = []
-    names = sorted(prefix.rstrip("/") + "/" + f.rstrip("/").rsplit("/", 1)[-1] for f in files)
+    names = sorted(prefix.rstrip("/") + "/" + unquote(f.rstrip("/").rsplit("/", 1)[-1]) for f in files)
     return spark.createDataFrame([(n,) for n in names], "name string")

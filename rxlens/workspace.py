@@ -106,7 +106,7 @@ class Workspace:
     @cached_property
     def raw_hospitals(self) -> DataFrame:
         """Distinct raw hospital codes: a superset of the fact's, read from one column."""
-        return self.sources.raw_rx.select(F.col("hospital_trust_code").alias("hospital")).distinct()
+        return settle(self.sources.raw_rx.select(F.col("hospital_trust_code").alias("hospital")).distinct())
 
     @cached_property
     def matched_all(self) -> DataFrame:
@@ -122,7 +122,7 @@ class Workspace:
 
     @cached_property
     def labels(self) -> DataFrame:
-        return report_ops.hospital_labels(self.raw_hospitals, self.succession, self.open_names)
+        return bounded_broadcast(settle(report_ops.hospital_labels(self.raw_hospitals, self.succession, self.open_names)))
 
     @cached_property
     def labelled(self) -> DataFrame:

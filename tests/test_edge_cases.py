@@ -197,3 +197,46 @@ def test_refresh_of_an_empty_fact_is_fresh_the_second_time(spark, tmp_path):
     assert first == {"landed_month": None, "stored_month": None, "rebuilt": True}
     second = rows(jobs.refresh_store(spark, folder, store))[0]
     assert second == {"landed_month": None, "stored_month": None, "rebuilt": False}
+
+
+def test_store_without_a_mark_is_judged_by_its_tables(spark, tmp_path, edge_dir):
+    from rxlens.operators.fact import build_fact
+    from rxlens.sources import store as store_io
+    from rxlens.workspace import Workspace
+
+    store, ws = str(tmp_path / "store"), Workspace(spark, edge_dir)
+    store_io.write_fact(build_fact(ws.sources), store)
+    stored = {"landed_month": "201905", "stored_month": "201905"}
+    assert rows(jobs.refresh_store(spark, edge_dir, store)) == [stored | {"rebuilt": True}]  # organisations were missing
+
+    whole = str(tmp_path / "whole")
+    store_io.write_fact(build_fact(ws.sources), whole)
+    store_io.materialise(jobs.load_ods_mapping(spark, edge_dir), store_io.table_path(whole, store_io.ODS_TABLE))
+    assert rows(jobs.refresh_store(spark, edge_dir, whole)) == [stored | {"rebuilt": False}]
+
+
+def test_anomalies_of_flat_short_and_varied_histories(spark):
+    from rxlens.operators.trends import spend_anomaly_months
+
+    # Costs made up for the test: a flat trust with one spike, a short history, and one that varies evenly.
+    costs = {"FLAT": [100] * 11 + [1_000_000], "SHORT": [10, 11, 12, 11, 500], "EVEN": [10, 12, 14, 16, 18, 20], "SAME": [5] * 4}
+    months = [(t, D(2020, i + 1, 1), Decimal(c)) for t, series in costs.items() for i, c in enumerate(series)]
+    monthly = spark.createDataFrame(months, "ods_code string, month date, actual_cost decimal(38,5)")
+    got = sorted((r["ods_code"], r["month"].month, r["direction"]) for r in rows(spend_anomaly_months(monthly)))
+    assert got == [("FLAT", 12, "high"), ("SHORT", 5, "high")]
+
+
+def test_conservation_counts_dropped_lines(spark, edge_dir):
+    got = {r["month"]: r for r in rows(jobs.fact_conservation_check(spark, edge_dir))}
+    may = got[D(2019, 5, 1)]
+    assert (may["raw_items"], may["kept_items"], may["fact_items"], may["balanced"]) == (110, 98, 98, True)
+    assert may["raw_cost"] - may["kept_cost"] == 12 and all(r["balanced"] for r in got.values())
+
+
+def test_product_options_come_from_the_labelled_detail(spark, edge_dir):
+    got = {(r["facet"], r["value"]) for r in rows(jobs.product_options(spark, edge_dir))}
+    assert got == {
+        *[("bnf_name", n) for n in ("Morph 10mg", "Brand M 10mg", "Omep 20mg", "OMEP OLD", "NO COST")],
+        *[("cd_category", c) for c in ("Schedule 2", "No Controlled Drug Status")],
+        *[("bnf_chapter", c) for c in ("CNS", "Gastro", "Unknown chapter")],
+    }

@@ -95,3 +95,31 @@ def test_trend_stream_restarts_without_losing_or_repeating_rows(spark, data_root
     raw.where(~early).coalesce(1).write.mode("append").parquet(raw_dir)
     same(run(), jobs.monthly_totals(spark, source))
     same(run(), jobs.monthly_totals(spark, source))
+
+
+def test_only_new_monthly_names_trigger_a_refresh(spark, tmp_path):
+    import datetime as dt
+
+    from rxlens.sources import schemas
+    from rxlens.streaming import jobs as stream_jobs
+    from rxlens.workspace import Workspace
+    from tests.edge_tables import write_edge_tables
+
+    folder = write_edge_tables(spark, str(tmp_path / "data"))
+    ws, name = Workspace(spark, folder), "landing/hosp-rx/HOSP_RX_MONTHLY_{}"
+
+    def arrive(*names):
+        rows = [(name.format(n), 10, dt.datetime(2019, 8, 1)) for n in names]
+        if rows:
+            listing = spark.createDataFrame(rows, schemas.LANDING_FILES).coalesce(1)
+            listing.write.mode("append").parquet(f"{folder}/landing_files.parquet")
+        out = stream_jobs.refresh_on_landing(
+            spark, folder, ws.sources, ws.ods, *[str(tmp_path / p) for p in ("store", "decisions", "checkpoint")]
+        )
+        return [tuple(r)[1:] for r in out.orderBy("batch_id").collect()]
+
+    first = ("201905", None, True)
+    assert arrive() == [first]
+    assert arrive("201906.csv.part", "201905.csv") == [first]
+    assert arrive("201903.csv") == [first, ("201905", "201905", False)]
+    assert arrive("201906.csv")[2:] == [("201906", "201905", True)]
