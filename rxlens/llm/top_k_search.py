@@ -11,6 +11,8 @@ only for vectors that can still compete. The shards' results are merged.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +22,8 @@ from rxlens.llm.vector_blocks import best_of_all, first_rows, matrix, results
 
 # Vectors of a shard that are scored in full to find the first score to beat.
 SEED_ROWS = 512
+# Queries whose essential terms are traversed together.
+TOGETHER = 256
 # Non-essential terms probed between two looks at which vectors can still compete.
 PROBE_TERMS = 4
 
@@ -39,43 +43,50 @@ def top_k_search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         highest = int(np.abs(rows).max(initial=0)) * int(np.abs(questions).max(initial=0)) * rows.shape[1]
         if highest < 1 << 52:  # doubles are exact up to here, and faster
             rows, questions = rows.astype(np.float64), questions.astype(np.float64)
-        postings = np.ascontiguousarray(rows.T)
-        low, high = (postings.min(axis=1), postings.max(axis=1)) if len(ids) else (None, None)
-        seeds = questions @ postings[:, :SEED_ROWS]
-        found = []
-        for query, own, seed in zip(questions, asked.column("id").to_numpy(), seeds):
-            if len(ids):
-                beat = np.partition(seed, len(seed) - k - 1)[len(seed) - k - 1] if len(seed) > k else None
-                places, scores = max_score(postings, query, low, high, beat)
-                other = ids[places] != own
-                places, scores = places[other], scores[other]
-                best = first_rows(-scores, ids[places], k)
-                found.append((own, ids[places[best]], scores[best].astype(np.int64)))
+        postings, found = np.ascontiguousarray(rows.T), []
+        owners = asked.column("id").to_numpy()
+        for at in range(0, len(owners) if len(ids) else 0, TOGETHER):
+            places = slice(at, at + TOGETHER)
+            for own, (near, scores) in zip(owners[places], max_score(postings, questions[places], k + 1)):
+                other = ids[near] != own
+                near, scores = near[other], scores[other]
+                best = first_rows(-scores, ids[near], k)
+                found.append((own, ids[near[best]], scores[best].astype(np.int64)))
         return results(found, pa.int64())
 
     return best_of_all(vectors, queries, k, search, "bigint", F.desc("score"))
 
 
-def max_score(postings: np.ndarray, query: np.ndarray, low: np.ndarray, high: np.ndarray, beat: float | None) -> tuple[np.ndarray, np.ndarray]:
-    """Places and scores of all vectors that score at least ``beat``, or of all without one.
+def max_score(postings: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, places and scores of vectors that include its ``k`` highest and all ties with them.
 
-    ``postings`` has a row for each term; ``low`` and ``high`` bound its values.
+    ``postings`` has a row for each term.
     """
-    if beat is None:
-        return np.arange(postings.shape[1]), query @ postings
-    least = np.minimum(query * low, query * high)
-    lift = np.maximum(query * low, query * high) - least
-    terms = np.argsort(lift, kind="stable")
-    split = int(np.searchsorted(least.sum() + np.cumsum(lift[terms]), beat, side="left"))
-    rest, essential = terms[:split][::-1], terms[split:]
-    scores = query[essential] @ postings[essential] + least[rest].sum()
-    left = lift[rest].sum()
-    places = np.flatnonzero(scores + left >= beat)
-    scores = scores[places]
-    for at in range(0, len(rest), PROBE_TERMS):
-        probed = rest[at : at + PROBE_TERMS]
-        scores = scores + query[probed] @ postings[np.ix_(probed, places)] - least[probed].sum()
-        left -= lift[probed].sum()
-        alive = scores + left >= beat
-        places, scores = places[alive], scores[alive]
-    return places, scores
+    low, high = postings.min(axis=1), postings.max(axis=1)
+    seeds = queries @ postings[:, :SEED_ROWS]
+    enough = seeds.shape[1] >= k
+    beat = np.partition(seeds, -k, axis=1)[:, -k] if enough else None
+    least = np.minimum(queries * low, queries * high)
+    lift = np.maximum(queries * low, queries * high) - least
+    terms = np.argsort(lift, axis=1, kind="stable")
+    reach = least.sum(axis=1)[:, None] + np.cumsum(np.take_along_axis(lift, terms, axis=1), axis=1)
+    splits = (reach < beat[:, None]).sum(axis=1) if enough else np.zeros(len(queries), dtype=np.int64)
+    essential = np.ones(queries.shape, dtype=bool)
+    np.put_along_axis(essential, terms, np.arange(terms.shape[1]) >= splits[:, None], axis=1)
+    traversed = np.where(essential, queries, 0) @ postings
+
+    for i, scores in enumerate(traversed):
+        if not enough:
+            yield np.arange(len(scores)), scores
+            continue
+        rest = terms[i, : splits[i]][::-1]
+        scores, left = scores + least[i, rest].sum(), lift[i, rest].sum()
+        places = np.flatnonzero(scores + left >= beat[i])
+        scores = scores[places]
+        for at in range(0, len(rest), PROBE_TERMS):
+            probed = rest[at : at + PROBE_TERMS]
+            scores = scores + queries[i, probed] @ postings[np.ix_(probed, places)] - least[i, probed].sum()
+            left -= lift[i, probed].sum()
+            alive = scores + left >= beat[i]
+            places, scores = places[alive], scores[alive]
+        yield places, scores
