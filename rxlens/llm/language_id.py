@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlens.llm.words import slices
+from rxlens.plans.broadcast import bounded_broadcast, settle
 
 PROFILE = 400
 UNDETERMINED = "und"
@@ -33,8 +34,9 @@ def learn_profiles(labelled: DataFrame, texts_per_language: int = 4000) -> dict[
     """
     labelled = labelled.select("text", F.col("lang").cast("string").alias("lang")).where("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("texts")).withColumnRenamed("lang", "of")
+    sizes = bounded_broadcast(settle(sizes))
     chosen = F.pmod(F.xxhash64("text"), F.col("texts")) < texts_per_language
-    counts = labelled.join(F.broadcast(sizes), F.col("lang") == F.col("of")).where(chosen).select("text", "lang")
+    counts = labelled.join(sizes, F.col("lang") == F.col("of")).where(chosen).select("text", "lang")
     counts = counts.mapInArrow(_count, "lang string, gram int, times bigint").groupBy("lang", "gram").agg(F.sum("times").alias("times"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("times"), "gram"))
     profiles: dict[str, list[int]] = {}

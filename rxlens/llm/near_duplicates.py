@@ -63,10 +63,36 @@ def near_duplicate_components(documents: DataFrame, n: int = 5, similarity: floa
     Rows that repeat a ``doc_id`` are compared like any others. Other columns
     are ignored; an empty table gives an empty result.
     """
+    return _grouped(documents, n, similarity).select("doc_id", "n_shingles", "component_id")
+
+
+def without_near_duplicates(documents: DataFrame, n: int = 5, similarity: float = 0.75) -> DataFrame:
+    """The first document of each component: the one with the smallest ``doc_id``.
+
+    A row without a ``doc_id`` stays where no row of its component has one.
+    Null and blank texts have no near duplicates and stay. Of rows with the
+    same ``doc_id`` and text, one stays, whatever their other columns hold.
+    """
+    groups = settle(_grouped(documents, n, similarity).select("doc_id", "version", "leads"))
+    copies = groups.where("not leads").select("doc_id", "version").distinct()
+    repeated = groups.where("leads").groupBy("doc_id", "version").count().where("count > 1").select("doc_id", "version")
+    copies, repeated = settle(copies.unionByName(repeated)), settle(repeated)
+    return _matching(documents, copies, "left_anti").unionByName(
+        _matching(documents, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    )
+
+
+def _matching(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    same = F.col("d.doc_id").cast("bigint").eqNullSafe(F.col("k.doc_id")) & (F.xxhash64("d.text") == F.col("k.version"))
+    return documents.alias("d").join(bounded_broadcast(keys).alias("k"), same, how)
+
+
+def _grouped(documents: DataFrame, n: int, similarity: float) -> DataFrame:
+    """Every row's doc_id, version (a hash of its text), n_shingles, component_id, and whether it leads its component."""
     per_mille = round(similarity * 1000)
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = settle(texts.mapInArrow(_describe(n), _DESCRIBED))
-    members = described.where("slot is null").select("doc_id", "set_id", "n_shingles")
+    described = settle(texts.withColumn("version", F.xxhash64("text")).mapInArrow(_describe(n), _DESCRIBED))
+    members = described.where("slot is null").select("doc_id", "version", "set_id", "n_shingles")
     frequency = _frequencies(described.where("slot is not null"))
 
     postings = texts.mapInArrow(
@@ -91,16 +117,20 @@ def near_duplicate_components(documents: DataFrame, n: int = 5, similarity: floa
     groups = connected_components(near.unionByName(rest))
 
     labelled = members.join(groups, members["set_id"] == groups["node"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component")
+        "doc_id", "version", "n_shingles", F.coalesce("component", "set_id").alias("component")
     )
-    smallest = labelled.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    return labelled.join(smallest, "component", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", "version")
+    leaders = labelled.where("component is not null").groupBy("component").agg(F.min(place).alias("leader"))
+    alone = F.col("component").isNull()
+    return labelled.join(leaders, "component", "left").select(
+        "doc_id", "version", "n_shingles",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("leader.doc_id")).alias("component_id"),
+        (alone | (place == F.col("leader"))).alias("leads"),
     )
 
 
 _DESCRIBED = (
-    "doc_id bigint, set_id bigint, n_shingles bigint, "
+    "doc_id bigint, version bigint, set_id bigint, n_shingles bigint, "
     + ", ".join(f"{b} bigint" for b in _BITS)
     + ", slot int, shingles bigint"
 )
@@ -111,7 +141,7 @@ def _describe(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = np.zeros(1 << FREQUENCY_BITS, dtype=np.int64)
-        names = ["doc_id", "set_id", "n_shingles", *_BITS, "slot", "shingles"]
+        names = ["doc_id", "version", "set_id", "n_shingles", *_BITS, "slot", "shingles"]
         for batch in slices(batches):
             words = words_of(batch.column("text"), fold_case=True)
             shingles, first = words.sets(_hashes(words, n), n)
@@ -124,6 +154,7 @@ def _describe(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("version"),
                     pa.array(_set_ids(shingles, first), mask=sizes == 0),
                     pa.array(sizes),
                     *[pa.array(np.ascontiguousarray(sketch[:, i])) for i in range(SKETCH_WORDS)],
@@ -134,7 +165,7 @@ def _describe(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
             )
         used = np.flatnonzero(slots)
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(len(used), pa.int64())] * (3 + SKETCH_WORDS) + [pa.array(used.astype(np.int32)), pa.array(slots[used])],
+            [pa.nulls(len(used), pa.int64())] * (4 + SKETCH_WORDS) + [pa.array(used.astype(np.int32)), pa.array(slots[used])],
             names=names,
         )
 

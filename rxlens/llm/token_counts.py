@@ -64,7 +64,7 @@ def commit_batch(counts: DataFrame, store: str, batch: str) -> bool:
     if not _records(spark, store).where(F.col("batch") == batch).isEmpty():
         return False
     attempt = uuid.uuid4().hex
-    counts.coalesce(1).write.parquet(f"{store}/counts/attempt={attempt}")
+    counts.write.parquet(f"{store}/counts/attempt={attempt}")
     spark.createDataFrame([(batch, attempt)], _RECORDS).coalesce(1).write.mode("append").parquet(f"{store}/commits")
     return True
 

@@ -72,10 +72,25 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     )
 
 
+def test_one_row_of_each_component_stays(spark):
+    text = "a b c d e f g h"
+    rows = [
+        (None, text, 1), (7, text, 2), (7, text, 2), (9, text.upper(), 2), (7, "other words", 3), (None, None, None), (8, " ", 4),
+        (None, "alone", 1), (None, "Alone", 1),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, version int")
+    got = [tuple(r) for r in nd.without_near_duplicates(docs).collect()]
+    alone = [r for r in got if r[1] in ("alone", "Alone")]
+    assert len(alone) == 1
+    expected = [(7, text, 2), (7, "other words", 3), (None, None, None), (8, " ", 4), *alone]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert nd.near_duplicate_components(docs).columns == ["doc_id", "n_shingles", "component_id"]
     assert nd.near_duplicate_components(docs).count() == 0
+    assert nd.without_near_duplicates(docs).count() == 0
 
 
 def test_components_of_paths_stars_and_loops(spark):
