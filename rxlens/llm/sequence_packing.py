@@ -6,6 +6,10 @@ least space that still holds it. Only a fixed number of sequences is open at a
 time: their free spaces form a bitset, where the best fit is the lowest set bit
 from the piece's length on, and the fullest sequence closes to make room.
 
+Pieces with a training order keep it: each task packs a range of them in that
+order, and a sequence closes once a fixed number of later ones has begun, so no
+piece moves further than that.
+
 Packing moves a few numbers per piece and no token ids.
 """
 
@@ -13,11 +17,12 @@ from __future__ import annotations
 
 from array import array
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rxlens.llm.tokens import TextEncoder
 from rxlens.llm.words import slices
@@ -25,64 +30,76 @@ from rxlens.llm.words import slices
 CAPACITY = 1024
 # Sequences that one task holds open.
 OPEN_SEQUENCES = 2048
+# The last sequences begun that a piece can join when a training order is kept.
+ORDERED_SEQUENCES = 64
 # Pieces that one task packs; each task leaves its open sequences partly filled.
 TASK_PIECES = 1_000_000
 
 _PIECES = "doc_id bigint, piece int, start bigint, length int, ids binary"
 
 
-def token_pieces(documents: DataFrame, tokenizer: bytes, end_id: int, capacity: int = CAPACITY) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer: bytes, end_id: int, capacity: int = CAPACITY, keep: Sequence[str] = ()) -> DataFrame:
     """The token ids of every text, then ``end_id``, in pieces: doc_id, piece (from 0), start, length, ids.
 
     ``ids`` holds unsigned 32-bit integers, little-endian; ``start`` counts the
     document's ids before the piece. A document longer than ``capacity`` is cut
     so that only its first piece is shorter. A null text counts as empty and
-    gives one piece that holds ``end_id`` alone. Other columns are ignored.
+    gives one piece that holds ``end_id`` alone. Each piece has the document's
+    columns that ``keep`` names; others are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = TextEncoder(tokenizer)
         for batch in slices(batches):
-            rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+            rows, owners = [], []
+            for owner, (doc_id, text) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())):
                 ids = encode(text or "")
                 ids.append(end_id)
                 first = len(ids) % capacity or capacity
                 ends = range(first, len(ids) + 1, capacity)
                 starts = [0, *ends[:-1]]
                 rows += [(doc_id, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(starts, ends))]
-            names = ["doc_id", "piece", "start", "length", "ids"]
+                owners += [owner] * len(ends)
+            names = ["doc_id", "piece", "start", "length", "ids", *keep]
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*rows), types)], names=names)
+            kept = [batch.column(c).take(pa.array(owners, pa.int64())) for c in keep]
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, type=t) for c, t in zip(zip(*rows), types)), *kept], names=names)
 
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(run, _PIECES)
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), *keep)
+    return texts.mapInArrow(run, StructType([*StructType.fromDDL(_PIECES), *texts.select(*keep).schema]))
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, open_sequences: int = OPEN_SEQUENCES) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, open_sequences: int | None = None, order: Sequence[str] = ()) -> DataFrame:
     """``pieces`` with a place each: ``sequence_id`` (unique numbers) and ``offset`` in it, without gaps.
 
     ``pieces`` needs a ``length`` between 1 and ``capacity`` and should be a
     written table, for it is read twice. Pieces are dealt to tasks and ordered
     by a hash of the row, so the same rows are packed alike every time. Columns
     of the two names are replaced; an empty table gives an empty result.
+
+    ``order`` names columns that hold a training order instead. Sequence numbers
+    then rise with it, and a piece joins one of the last ``open_sequences`` begun.
     """
+    open_sequences = open_sequences or (ORDERED_SEQUENCES if order else OPEN_SEQUENCES)
     pieces = pieces.drop("sequence_id", "offset")
     tasks = -(-pieces.count() // TASK_PIECES) or 1
     names = pieces.columns
-    order = F.xxhash64(*[F.col(f"`{c}`") for c in names])
-    dealt = pieces.select(F.struct("*").alias("row"), F.col("length").alias("size"), order.alias("order"))
-    dealt = dealt.repartition(tasks, "order").sortWithinPartitions("order", "row").select("row", "size")
+    place = F.struct(*order) if order else F.xxhash64(*[F.col(f"`{c}`") for c in names])
+    dealt = pieces.select(F.struct("*").alias("row"), F.col("length").alias("size"), place.alias("order"))
+    dealt = dealt.repartitionByRange(tasks, "order") if order else dealt.repartition(tasks, "order")
+    dealt = dealt.sortWithinPartitions("order", "row").select("row", "size")
     schema = dealt.select("row").schema.add("bin", "long").add("offset", "long")
     # A task's number is the upper half of its sequences' ids.
-    placed = dealt.mapInArrow(_best_fit(capacity, open_sequences), schema)
+    placed = dealt.mapInArrow(_best_fit(capacity, open_sequences, bool(order)), schema)
     number = F.shiftleft(F.spark_partition_id().cast("bigint"), 40) + F.col("bin")
     return placed.select("row.*", number.alias("sequence_id"), "offset")
 
 
-def _best_fit(capacity: int, open_sequences: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _best_fit(capacity: int, open_sequences: int, in_order: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spaces, by_space, opened, count = 0, defaultdict(list), 0, 0
+        # With an order, the space left in each of the last sequences begun.
+        recent: dict[int, int] = {}
         for batch in batches:
             numbers, offsets = array("q"), array("q")
             for size in batch.column("size").to_pylist():
@@ -95,6 +112,13 @@ def _best_fit(capacity: int, open_sequences: int) -> Callable[[Iterator[pa.Recor
                     opened -= 1
                 else:
                     space, number, count = capacity, count, count + 1
+                    if left := recent.pop(number - open_sequences, 0):
+                        by_space[left].remove(number - open_sequences)
+                        if not by_space[left]:
+                            spaces ^= 1 << left
+                        opened -= 1
+                if in_order:
+                    recent[number] = space - size
                 numbers.append(number)
                 offsets.append(capacity - space)
                 if space > size:

@@ -61,6 +61,24 @@ def test_packing_is_whole_gapless_and_tight(spark, tokenizer_path, monkeypatch,
     assert len(sequences) <= (1.05 if task_pieces > 60 else 1.2) * total / 100 + 1
 
 
+@pytest.mark.parametrize("task_pieces", [sp.TASK_PIECES, 700])
+def test_pieces_stay_near_their_training_position(spark, monkeypatch, task_pieces):
+    monkeypatch.setattr(sp, "TASK_PIECES", task_pieces)
+    rng = random.Random(7)
+    pieces = spark.createDataFrame([(i, rng.randint(1, 100)) for i in rng.sample(range(2000), 2000)], "due int, length int").cache()
+    places = sorted(sp.pack(pieces, capacity=100, open_sequences=16, order=["due"]).collect(), key=lambda r: r.due)
+    assert [r.due for r in places] == list(range(2000))
+    ends, begun = {}, []
+    for r in places:
+        assert r.offset == ends.get(r.sequence_id, 0)
+        if r.offset == 0:
+            assert not begun or r.sequence_id > begun[-1]
+            begun.append(r.sequence_id)
+        assert r.sequence_id in begun[-16:]
+        ends[r.sequence_id] = r.offset + r.length
+    assert max(ends.values()) <= 100 and len(ends) <= 1.15 * sum(ends.values()) / 100
+
+
 def test_sequences_hold_the_ids_at_their_places(spark, tokenizer_path):
     docs = spark.createDataFrame([(i, "word " * i) for i in range(1, 30)], "doc_id bigint, text string")
     pieces = sp.token_pieces(docs, read_tokenizer(tokenizer_path), end_id=2, capacity=64).cache()
