@@ -138,13 +138,18 @@ def _best_fit(capacity: int, open_sequences: int, in_order: bool) -> Callable[[I
     return run
 
 
-def sequences(pieces: DataFrame, places: DataFrame) -> DataFrame:
-    """The packed sequences: sequence_id, length and ids (binary, as in ``pieces``).
-
-    Joins the places that ``pack`` gave back to the pieces that hold the ids. No
-    sequence has more than ``capacity`` ids, so each fits in a row.
+def sequences(pieces: DataFrame, places: DataFrame, key: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
+    """The packed sequences: sequence_id, length, ids (binary, as in ``pieces``) and pieces.
+
+    Joins the places that ``pack`` gave back to the pieces that hold the ids, by
+    the columns of ``key``, which must tell all pieces apart. The column
+    ``pieces`` lists what a sequence holds, in order: offset and the columns of
+    ``pieces`` but the ids. No sequence has more than ``capacity`` ids, so each
+    fits in a row.
     """
-    placed = places.select("doc_id", "piece", "sequence_id", "offset").join(pieces, ["doc_id", "piece"])
-    parts = F.sort_array(F.collect_list(F.struct("offset", F.hex("ids").alias("ids"))))
+    placed = places.select(*key, "sequence_id", "offset").join(pieces, list(key))
+    about = F.struct("offset", *[c for c in pieces.columns if c != "ids"])
+    parts = F.sort_array(F.collect_list(F.struct(about.alias("piece"), "ids")))
     whole = placed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts"))
-    return whole.select("sequence_id", "length", F.unhex(F.concat_ws("", "parts.ids")).alias("ids"))
+    ids = F.unhex(F.concat_ws("", F.transform("parts", lambda p: F.hex(p["ids"]))))
+    return whole.select("sequence_id", "length", ids.alias("ids"), F.col("parts.piece").alias("pieces"))
