@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxlens.llm.words import WORD
+from rxlens.llm.words import BLANK, WORD
 from rxlens.plans.broadcast import bounded_broadcast, settle
 
 # Documents of one source that one running total covers, on average.
@@ -44,7 +44,7 @@ def _pick(values: list[float]) -> Column:
     return F.element_at(F.array(*[F.lit(float(v)) for v in values]), F.col("turn") + 1)
 
 
-def plan_mix(documents: DataFrame, schedule: DataFrame, ceiling: int = 3) -> DataFrame:
+def plan_mix(documents: DataFrame, schedule: DataFrame, ceiling: int = 3, slack: float = 0.0) -> DataFrame:
     """What the mix takes of each document, in training order.
 
     Returns doc_id, size (words), source_size, target (words due from its
@@ -56,7 +56,8 @@ def plan_mix(documents: DataFrame, schedule: DataFrame, ceiling: int = 3) -> Dat
     lines between them; a source without one is not taken. Targets add up to all
     words there are, but stop at ``ceiling`` times their source's size, and what
     is cut off goes to the other sources by weight. Every document is read as
-    often as the source goes round; only the last one read is cut short. Null
+    often as the source goes round; only the last one read is cut short, unless
+    the whole of it exceeds the target by no more than the share ``slack``. Null
     and blank texts have no words. The plan is the same on every run.
     """
     sized = settle(
@@ -84,6 +85,7 @@ def plan_mix(documents: DataFrame, schedule: DataFrame, ceiling: int = 3) -> Dat
     before, due = F.col("ahead") + F.col("within"), F.round("target").cast("bigint")
     rounds = F.coalesce(F.try_divide(due, F.col("source_size")).cast("bigint"), F.lit(0))
     last = F.greatest(F.lit(0), F.least(F.col("size"), due - rounds * F.col("source_size") - before))
+    last = F.when((last > 0) & (F.col("size") - last <= slack * due), F.col("size")).otherwise(last)
     taken = rounds * F.col("size") + last
     return rows.select(
         "doc_id", "size", "source_size", "target", taken.alias("taken"),
@@ -139,8 +141,8 @@ def mixed_documents(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of ``documents`` as the plan takes them, sorted by training position.
 
     A document that is read again comes again at its later position, and the
-    last one read of a source is cut after its last word due. Rows that repeat
-    a document are taken for each row of it.
+    last one read of a source is cut after its last word due; its white space
+    stays. Rows that repeat a document are taken for each row of it.
     """
     size, start = F.col("p.size"), F.col("p.before")
     readings = F.transform(
@@ -153,8 +155,8 @@ def mixed_documents(documents: DataFrame, plan: DataFrame) -> DataFrame:
     reading = reading.select(F.struct("doc_id", "version", "size", "reading", "due").alias("_plan"))
     rows = documents.select(F.struct("*").alias("_row"))
     same = (F.col("_row.doc_id").eqNullSafe(F.col("_plan.doc_id"))) & (F.xxhash64("_row.text") == F.col("_plan.version"))
-    words = F.regexp_extract_all("_row.text", F.lit(WORD), F.lit(0))
-    cut = F.array_join(F.slice(words, F.lit(1), F.col("_plan.reading.words").cast("int")), " ")
+    words = F.regexp_extract_all("_row.text", F.lit(BLANK + WORD), F.lit(0))
+    cut = F.array_join(F.slice(words, F.lit(1), F.col("_plan.reading.words").cast("int")), "")
     text = F.when(F.col("_plan.reading.words") < F.col("_plan.size"), cut).otherwise(F.col("_row.text"))
     columns = [text.alias(c) if c == "text" else F.col(f"_row.`{c}`").alias(c) for c in documents.columns]
     return rows.join(reading, same).orderBy("_plan.due", "_plan.doc_id").select(*columns)

@@ -17,6 +17,8 @@ import pyarrow as pa
 import pyarrow.compute
 
 WORD = r"[^\x20\x09-\x0D]+"
+# What may stand before a word.
+BLANK = r"[\x20\x09-\x0D]*"
 
 _STRETCH = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C13)

@@ -65,6 +65,20 @@ def test_mixed_documents_hold_the_words_taken(corpus):
     assert got == {r.doc_id: r.taken for r in plan.collect() if r.taken}
 
 
+def test_the_last_reading_is_cut_only_far_from_the_target_and_keeps_its_white_space(spark):
+    # Texts made up for the test; sources "a" and "b" are due 5 and 2 of 7 parts of all words.
+    text = lambda i, n: "".join(f"\n  {i}.{j}\t" for j in range(n))
+    rows = [(i, text(i, 30), "ab"[i % 2], "x") for i in range(101)]
+    docs = spark.createDataFrame(rows, DOCS)
+    whole = {i: t for i, t, _, _ in rows}
+    for slack, cut_short in ((0.0, 2), (0.05, 0)):
+        plan = sm.plan_mix(docs, sm.rotating_schedule(docs), slack=slack).cache()
+        mixed = sm.mixed_documents(docs, plan).collect()
+        assert sum(len(r.text.split()) for r in mixed) == sum(r.taken for r in plan.collect())
+        short = [r for r in mixed if r.text != whole[r.doc_id]]
+        assert len(short) == cut_short and all(whole[r.doc_id].startswith(r.text) for r in short)
+
+
 def test_empty_table_and_texts_without_words(spark):
     for rows in ([], [(1, None, "a", None), (2, "", None, None)]):
         docs = spark.createDataFrame(rows, DOCS)
