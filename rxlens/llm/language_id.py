@@ -29,14 +29,15 @@ _SLICE = 1 << 20
 def learn_profiles(labelled: DataFrame, texts_per_language: int = 4000) -> dict[str, np.ndarray]:
     """The n-grams of each language of ``labelled`` (text, lang), most frequent first.
 
-    About ``texts_per_language`` texts of each language are read, chosen by a
-    hash; rows without a language or a text teach nothing.
+    About ``texts_per_language`` distinct texts of each language are read, chosen
+    by a hash. Copies teach no more than one text does, and rows without a
+    language or a text teach nothing.
     """
     labelled = labelled.select("text", F.col("lang").cast("string").alias("lang")).where("lang is not null and text is not null")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("texts")).withColumnRenamed("lang", "of")
+    sizes = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts")).withColumnRenamed("lang", "of")
     sizes = bounded_broadcast(settle(sizes))
     chosen = F.pmod(F.xxhash64("text"), F.col("texts")) < texts_per_language
-    counts = labelled.join(sizes, F.col("lang") == F.col("of")).where(chosen).select("text", "lang")
+    counts = labelled.join(sizes, F.col("lang") == F.col("of")).where(chosen).select("text", "lang").distinct()
     counts = counts.mapInArrow(_count, "lang string, gram int, times bigint").groupBy("lang", "gram").agg(F.sum("times").alias("times"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("times"), "gram"))
     profiles: dict[str, list[int]] = {}

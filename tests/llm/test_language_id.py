@@ -22,6 +22,15 @@ def test_held_out_texts_get_their_language_and_odd_ones_none(spark):
     assert all(0 <= r.score <= 1 for r in got) and all(r.lang_pred == "und" for r in got if r.expected == "und")
 
 
+def test_copies_teach_no_more_than_one_text(spark):
+    rng = random.Random(3)
+    # Words made up for the test; a third of the rows are copies of one text.
+    rows = [("".join(rng.choices("abcdefg", k=40)), "aa") for _ in range(200)]
+    learn = lambda rows, most: learn_profiles(spark.createDataFrame(rows, "text string, lang string"), most)["aa"].tolist()
+    for most in (60, 4000):
+        assert learn(rows + [("zyx " * 50, "aa")] * 100, most) == learn(rows + [("zyx " * 50, "aa")], most)
+
+
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id int, text string, lang string")
     assert learn_profiles(docs) == {}
