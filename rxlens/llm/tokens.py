@@ -1,4 +1,4 @@
-"""Token ids of whole texts, for byte-level BPE vocabularies stored by the ``tokenizers`` library.
+"""Token ids of whole texts, for byte-level BPE vocabularies stored by the ``tokenizers`` library or ``tiktoken``.
 
 ``tiktoken`` merges the same vocabulary to the same ids several times faster, so
 it encodes all texts but those that hold a special token's string.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from base64 import b64decode
 
 import tiktoken
 from tokenizers import Tokenizer
@@ -26,16 +27,23 @@ class TextEncoder:
     """Encodes texts with a tokenizer given as the contents of its file, without adding special tokens."""
 
     def __init__(self, tokenizer: bytes):
+        if tokenizer.startswith(b"{"):
+            ranks = self._stored_whole(tokenizer)
+        else:  # a token and its rank on each line, and no special tokens
+            self._special = re.compile(r"(?!)")
+            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, tokenizer.splitlines())}
+        self._encode = tiktoken.Encoding("merges", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def _stored_whole(self, tokenizer: bytes) -> dict[bytes, int]:
         self._whole = Tokenizer.from_buffer(tokenizer)
         special = {t.content for t in self._whole.get_added_tokens_decoder().values()}
         self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         characters = _byte_characters()
-        ranks = {
+        return {
             bytes(characters[c] for c in token): rank
             for token, rank in self._whole.get_vocab(with_added_tokens=False).items()
             if token not in special
         }
-        self._encode = tiktoken.Encoding("merges", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __call__(self, text: str) -> array:
         """The ids of a text as unsigned 32-bit integers."""

@@ -25,6 +25,12 @@ def test_ids_equal_those_of_the_tokenizer(tokenizer_path):
         assert list(encode(text)) == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_both_file_formats_of_a_vocabulary_give_the_same_ids(tokenizer_path):
+    one, other = (TextEncoder(read_tokenizer(path)) for path in (tokenizer_path, tokenizer_path.replace(".json", ".tiktoken")))
+    for text in ("", "Two words, it's 12 o'clock.\n\n  Straße 漢字 😀"):
+        assert one(text) == other(text)
+
+
 @pytest.mark.parametrize("task_pieces", [sp.TASK_PIECES, 60])
 def test_packing_is_whole_gapless_and_tight(spark, tokenizer_path, monkeypatch, task_pieces):
     monkeypatch.setattr(sp, "TASK_PIECES", task_pieces)
