@@ -17,11 +17,15 @@ from rxlens.llm.near_duplicates import near_duplicate_components
 from rxlens.llm.nearest_neighbours import nearest_neighbours
 from rxlens.llm.repeated_passages import without_repeated_passages
 from rxlens.llm.sequence_packing import pack, token_pieces
+from rxlens.llm.source_divergence import source_divergence
 from rxlens.llm.source_mixing import plan_mix, rotating_schedule
 from rxlens.llm.tokens import read_tokenizer
 from rxlens.llm.top_k_search import top_k_search
 from rxlens.llm.vector_blocks import usable
+from rxlens.llm.vector_clusters import cluster_vectors
+from rxlens.llm.web_archives import payload_digest, read_archives, resolve_revisits, write_archives
 from rxlens.plans.broadcast import settle
+from rxlens.session import scratch_location
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +83,30 @@ def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
 def rendered_chats(spark: SparkSession, folder: str) -> DataFrame:
     """All logged conversations that begin no longer one, as training text."""
     return render_chats(_table(spark, folder, "conversations"))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, over components in whole 1024ths, with inertias and a digest of its centroid."""
+    rows = usable(_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    rows = rows.select("id", F.transform("vector", lambda x: F.floor(x * 1024.0)).alias("vector"))
+    assigned, clusters = cluster_vectors(rows, k=8, rounds=10, seed=3)
+    total = clusters.agg(F.sum("inertia").alias("inertia"))
+    clusters = clusters.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"), F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    )
+    found = assigned.join(F.broadcast(clusters.join(total)), "cluster")
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What WARC archives of all pages hold for each: its payload's size and digest, and the page that it revisits."""
+    location = scratch_location(spark, "archives")
+    write_archives(_table(spark, folder, "pages"), location, least_bytes=0)
+    about = {"payload_bytes": F.octet_length("payload").cast("bigint"), "payload_digest": payload_digest(F.col("payload"))}
+    records = settle(read_archives(spark, location).withColumns(about).drop("payload"))
+    return resolve_revisits(records, list(about)).select("page_id", *about, "record_type", "refers_to")
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ, and the ten terms that mark each of them most."""
+    return source_divergence(_table(spark, folder, "documents"))

@@ -26,6 +26,9 @@ _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _STEP = 0xD1342543DE82EF95
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+# All bytes but those of ASCII letters and of characters beyond ASCII.
+NOT_LETTERS = np.arange(256) < 0x80
+NOT_LETTERS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = False
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -73,6 +76,7 @@ class Words:
     end: np.ndarray
     first: np.ndarray
     hashes: np.ndarray
+    fold_case: bool = False
 
     @property
     def counts(self) -> np.ndarray:
@@ -117,6 +121,10 @@ class Words:
         texts = pa.LargeStringArray.from_buffers(len(column), pa.py_buffer(offsets), pa.py_buffer(self.data[kept]))
         return pa.compute.if_else(column.is_valid(), texts.cast(pa.string()), None)
 
+    def prefixes(self, length: int) -> np.ndarray:
+        """Hash of each word's first ``length`` bytes; a word that is no longer has its own hash."""
+        return _hash_spans(self.data, self.start, np.minimum(self.end, self.start + length), self.fold_case)
+
     def inside(self, n: int) -> np.ndarray:
         """Whether the ``n`` words from each word on lie in one text."""
         last = np.repeat(self.first[1:], self.counts)
@@ -167,16 +175,22 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def words_of(column: pa.Array, fold_case: bool = False) -> Words:
-    """All words of a text column; ``fold_case`` hashes A-Z as a-z."""
+def words_of(column: pa.Array, fold_case: bool = False, blank: np.ndarray = _BLANK) -> Words:
+    """All words of a text column; ``fold_case`` hashes A-Z as a-z, and ``blank`` marks the bytes between words."""
     data, offsets = text_buffers(column)
-    filled = ~_BLANK[data]
+    filled = ~blank[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     before = np.concatenate(([False], filled[:-1])) & ~edge[:-1]
     start = np.flatnonzero(filled & ~before)
     after = np.concatenate((filled[1:], [False])) & ~edge[1:]
     end = np.flatnonzero(filled & ~after) + 1
+    hashes = _hash_spans(data, start, end, fold_case)
+    return Words(data, offsets, start, end, np.searchsorted(start, offsets), hashes, fold_case)
+
+
+def _hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case: bool) -> np.ndarray:
+    """Hash of the bytes from each ``start`` to its ``end``, for spans that follow one another."""
     table = _BYTE_FOLDED if fold_case else _BYTE
     hashes = np.empty(len(start), dtype=np.uint64)
     at = 0
@@ -187,5 +201,4 @@ def words_of(column: pa.Array, fold_case: bool = False) -> Words:
         sums = np.concatenate(([np.uint64(0)], np.cumsum(table[data[low:high]] * up[: high - low], dtype=np.uint64)))
         hashes[at:to] = (sums[end[at:to] - low] - sums[start[at:to] - low]) * down[start[at:to] - low]
         at = to
-    hashes = mix(hashes + (end - start).astype(np.uint64) * _BASE)
-    return Words(data, offsets, start, end, np.searchsorted(start, offsets), hashes)
+    return mix(hashes + (end - start).astype(np.uint64) * _BASE)
