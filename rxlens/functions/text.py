@@ -35,6 +35,14 @@ def predecessor_line(name: str | Column, closed: str | Column) -> Column:
     return F.concat(F.lit("- "), col(name), F.lit(" (closed: "), long_date(closed), F.lit(")"))
 
 
+def predecessor_notice(lines: str | Column) -> Column:
+    """A heading, singular or plural, and the sorted predecessor lines under it; null without lines."""
+    sorted_lines = F.sort_array(col(lines))
+    noun = F.when(F.size(sorted_lines) == 1, "organisation").otherwise("organisations")
+    text = F.concat(F.lit("Also includes predecessor "), noun, F.lit(":\n"), F.array_join(sorted_lines, "\n"))
+    return F.when(F.size(sorted_lines) > 0, text)
+
+
 def heading(top_n: str | Column, sort_by: str | Column, start: str | Column, end: str | Column) -> Column:
     return F.concat(
         F.lit("Top "), col(top_n).cast("string"), F.lit(" by "), F.lower(col(sort_by)),

@@ -14,17 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlens.operators import approx as approx_ops
+from rxlens.operators import comparison as comparison_ops
+from rxlens.operators import continuity as continuity_ops
 from rxlens.operators import fact as fact_ops
 from rxlens.operators import freshness as fresh_ops
+from rxlens.operators import landing as landing_ops
 from rxlens.operators import organisations as org_ops
 from rxlens.operators import quality as quality_ops
 from rxlens.operators import report as report_ops
 from rxlens.operators import trends as trend_ops
-from rxlens.plans.graph import follow_links
+from rxlens.plans.broadcast import settle
 from rxlens.session import scratch_location
 from rxlens.sources import store as store_io
-from rxlens.workspace import Workspace
-from rxlens.functions.codes import strip_space
+from rxlens.workspace import StoredWorkspace, Workspace
 
 
 def _sorted_small(df: DataFrame, *order) -> DataFrame:
@@ -141,7 +143,7 @@ def refresh_store(spark: SparkSession, data_dir: str, store: str | None = None)
 def freshness_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the fact from current sources covers the newest landed month."""
     ws = Workspace(spark, data_dir)
-    return fresh_ops.freshness_status(ws.landing, ws.fact())
+    return fresh_ops.freshness_status(ws.landing, fact_ops.fact_month_bounds(ws.sources))
 
 
 def latest_landed_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +153,7 @@ def latest_landed_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loaded_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last month of the fact as YYYYMM text."""
-    return fresh_ops.loaded_month(Workspace(spark, data_dir).fact())
+    return fresh_ops.loaded_month(fact_ops.fact_month_bounds(Workspace(spark, data_dir).sources))
 
 
 def landing_name_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +169,26 @@ def fact_month_upsert(
     return fresh_ops.upsert_months(spark, ws.sources, store, months)
 
 
+def refresh_changed_months(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
+    """Rewrite the stored months whose figures differ from the sources, and report every month."""
+    return fresh_ops.refresh_changed_months(spark, Workspace(spark, data_dir).sources, store)
+
+
+def load_landed_files(
+    spark: SparkSession, root: str, prefix: str = "landing/hosp-rx/", table: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """Load the monthly CSV files under ``<root>/<prefix>`` into the raw dispensing table."""
+    table = table or scratch_location(spark, "landed-lines")
+    return landing_ops.load_landed_files(spark, root, prefix, table, quarantine or scratch_location(spark, "quarantine-landed"))
+
+
+def report_pages_from_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Refresh the store if it is stale, then answer every saved request from the stored tables alone."""
+    store = store or scratch_location(spark, "store")
+    refresh_store(spark, data_dir, store)
+    return StoredWorkspace(spark, store, Workspace(spark, data_dir).requests).request_set().pages
+
+
 # --- organisations ------------------------------------------------------------------
 
 
@@ -211,24 +233,12 @@ def predecessor_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def successor_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow successor links to the organisation that finally carries each closed one."""
     ws = Workspace(spark, data_dir)
-    links = ws.succession.select(F.col("predecessor").alias("src"), F.col("successor").alias("dst"))
-    walked = follow_links(links)
-    opened = org_ops.open_codes(ws.status).select(F.col("ods_code").alias("_open"))
-    out = walked.join(opened, walked["final"] == opened["_open"], "left")
-    return out.select(
-        F.col("start").alias("ods_code"), F.col("final").alias("final_code"), "hops", "cyclic",
-        F.col("_open").isNotNull().alias("final_is_open"),
-    )
+    return continuity_ops.successor_closure(ws.status, ws.succession)
 
 
 def code_map_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every former product code through chains of code changes."""
-    ws = Workspace(spark, data_dir)
-    links = ws.sources.bnf_map.groupBy(F.col("former_bnf_code").alias("src")).agg(
-        F.max(strip_space("current_bnf_code")).alias("dst")
-    )
-    walked = follow_links(links)
-    return walked.select(F.col("start").alias("former_bnf_code"), F.col("final").alias("final_code"), "hops", "cyclic")
+    return continuity_ops.code_map_closure(Workspace(spark, data_dir).sources.bnf_map)
 
 
 def ods_successor_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,12 +251,12 @@ def ods_successor_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last month of the fact."""
-    return report_ops.date_bounds(Workspace(spark, data_dir).fact())
+    return fact_ops.fact_month_bounds(Workspace(spark, data_dir).sources)
 
 
 def default_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default ranking window: the last month and the three before it."""
-    return report_ops.default_window(report_ops.date_bounds(Workspace(spark, data_dir).fact()))
+    return report_ops.default_window(fact_ops.fact_month_bounds(Workspace(spark, data_dir).sources))
 
 
 def scoped_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +268,7 @@ def scoped_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly items and cost of all current trusts and their predecessors."""
     ws = Workspace(spark, data_dir)
-    return report_ops.monthly_totals(ws.scoped(ws.lines()))
+    return _sorted_small(report_ops.monthly_totals(ws.scoped(ws.lines())), "month")
 
 
 def product_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,7 +283,7 @@ def labelled_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names, categories and chapters on offer as product filters."""
-    return report_ops.product_options(Workspace(spark, data_dir).labelled)
+    return _sorted_small(report_ops.product_options(Workspace(spark, data_dir).labelled), "facet", "value")
 
 
 def filtered_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,6 +451,54 @@ def spend_anomaly_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_ops.spend_anomaly_months(Workspace(spark, data_dir).per_trust_monthly)
 
 
+def monthly_totals_every_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly trend of the whole country, each region, each care board and each trust."""
+    return Workspace(spark, data_dir).per_level_monthly
+
+
+def trust_peers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The trusts whose dispensing is most like each open trust's own, with both costs per item."""
+    ws = Workspace(spark, data_dir)
+    return comparison_ops.trust_peers(ws.lines(), ws.trust_hospitals, n)
+
+
+def generic_switch_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What branded products in the default window would have cost less at their generics' prices."""
+    ws = Workspace(spark, data_dir)
+    first, last = (d.year * 100 + d.month for d in ws.window) if ws.window else (None, None)
+    return comparison_ops.generic_switch_savings(ws.scoped(ws.fact(first, last)), ws.labels)
+
+
+# --- unbroken series -----------------------------------------------------------------------------
+
+
+def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One unbroken monthly series per product, under its present code and name."""
+    s = Workspace(spark, data_dir).sources
+    return continuity_ops.product_history(fact_ops.since(s.raw_rx), s.bnf, s.bnf_map)
+
+
+def cost_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's change in cost over the last two years, split into volume and price."""
+    history = settle(product_history(spark, data_dir))
+    return continuity_ops.cost_change_drivers(history, history.agg(F.max("month")).first()[0])
+
+
+def present_day_fact(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Write every line since 2019 under the trust and the product that carry it today, and return the table."""
+    ws = Workspace(spark, data_dir)
+    trusts = continuity_ops.present_trusts(ws.raw_hospitals, ws.status, ws.succession)
+    fact = continuity_ops.present_day_fact(fact_ops.since(ws.sources.raw_rx), ws.sources.bnf_map, trusts)
+    table = table or scratch_location(spark, "present-day-fact")
+    store_io.materialise(fact, table)
+    return spark.read.schema(fact.schema).parquet(table)
+
+
+def trust_cost_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month, every trust's cost against the average for the same products, and its place."""
+    return continuity_ops.trust_cost_standing(present_day_fact(spark, data_dir), Workspace(spark, data_dir).open_names)
+
+
 # --- approximate answers ----------------------------------------------------------------------
 
 
@@ -461,6 +519,14 @@ def approx_trust_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_ops.distinct_per_key(rs.filtered, "request_id", "hospital", ws.requests)
 
 
+def approx_distinct_any_period(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Store one summary per month, and answer every span of months from the stored summaries."""
+    table = table or scratch_location(spark, "monthly-sketches")
+    sketches = approx_ops.monthly_sketches(Workspace(spark, data_dir).lines())
+    store_io.materialise(sketches, table)
+    return approx_ops.distinct_any_period(spark.read.schema(sketches.schema).parquet(table))
+
+
 # --- streams -------------------------------------------------------------------------------------
 
 

@@ -8,12 +8,16 @@ old month in place and the next run rebuilds again.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlens.functions.codes import landing_counts, landing_month_text, month_key, period_month
 from rxlens.operators.fact import build_fact, kept_lines
+from rxlens.operators.month_changes import month_changes
 from rxlens.operators.organisations import normalise_dates
+from rxlens.plans.broadcast import settle
 from rxlens.sources import store as store_io
 from rxlens.sources.schemas import FACT_COLUMNS, PRESCRIBING
 from rxlens.sources.tables import Sources
@@ -35,12 +39,13 @@ def latest_landed_month(listing: DataFrame) -> DataFrame:
     )
 
 
-def loaded_month(fact: DataFrame) -> DataFrame:
-    return fact.agg(month_key(F.max("month")).alias("loaded_month"))
+def loaded_month(bounds: DataFrame) -> DataFrame:
+    """The fact's last month as text; ``bounds`` comes from ``fact_month_bounds``."""
+    return bounds.select(month_key("max_month").alias("loaded_month"))
 
 
-def freshness_status(listing: DataFrame, fact: DataFrame) -> DataFrame:
-    loaded = loaded_month(fact).scalar()
+def freshness_status(listing: DataFrame, bounds: DataFrame) -> DataFrame:
+    loaded = loaded_month(bounds).scalar()
     landed = latest_landed_month(listing).select("landed_month", loaded.alias("loaded_month"))
     return landed.select(
         "landed_month", "loaded_month", F.col("landed_month").eqNullSafe(F.col("loaded_month")).alias("fresh")
@@ -87,6 +92,19 @@ def refresh_for_month(
     )
 
 
+def refresh_changed_months(spark: SparkSession, sources: Sources, store: str) -> DataFrame:
+    """Rewrite the stored months that differ from a fresh build, and report every month as it was found.
+
+    The comparison is written down before the store is touched. A run that was
+    stopped half-way leaves some months different, and the next one rewrites those.
+    """
+    stored = store_io.read_fact(spark, store) if store_io.fact_present(spark, store) else spark.createDataFrame([], PRESCRIBING)
+    changes = settle(month_changes(stored, build_fact(sources)))
+    different = changes.where("action <> 'unchanged'").select("month").collect()
+    upsert_months(spark, sources, store, [r["month"] for r in different])
+    return changes
+
+
 def upsert_months(spark: SparkSession, sources: Sources, store: str, months: list) -> DataFrame:
     """Replace the listed months of the stored fact with a fresh build of those months.
 
@@ -101,8 +119,8 @@ def upsert_months(spark: SparkSession, sources: Sources, store: str, months: lis
     location = store_io.table_path(store, store_io.FACT_TABLE)
     months = sorted(set(months))
     periods = [m.year * 100 + m.month for m in months]
-    wanted = F.col("month").isin(*months)
-    rebuilt = build_fact(sources, periods[0], periods[-1]).where(wanted)
+    listed = replace(sources, raw_rx=sources.raw_rx.where(F.col("period").isin(*periods)))
+    rebuilt = build_fact(listed)
     store_io.by_month(rebuilt).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format("parquet").partitionBy(
         "month"
     ).save(location)

@@ -112,7 +112,10 @@ def unmapped_hospitals(fact: DataFrame, ods: DataFrame, hospitals: DataFrame) ->
 
 
 def closed_site_rows(scoped_fact: DataFrame, ods: DataFrame, succession: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """Scoped hospitals, not themselves predecessors, whose longest organisation prefix is closed.
+    """Scoped hospitals, not themselves predecessors, that start with no open organisation code.
+
+    These are shown under their own code, with ``trust_code`` the longest
+    organisation code that they start with.
 
     The closed sites are found among ``hospitals`` (a superset of the fact's
     codes) and joined back to the fact as a broadcast.
@@ -124,7 +127,7 @@ def closed_site_rows(scoped_fact: DataFrame, ods: DataFrame, succession: DataFra
     )
     matches = prefix_matches(candidates, "hospital", codes)
     longest = matches.groupBy("hospital").agg(
-        F.max_by("ods_code", "prefix_length").alias("trust_code"), F.max_by("_has_open", "prefix_length").alias("_open")
+        F.max_by("ods_code", "prefix_length").alias("trust_code"), F.max("_has_open").alias("_open")
     )
     closed_sites = bounded_broadcast(settle(longest.where(~F.col("_open")).select("hospital", "trust_code")))
     rows = scoped_fact.join(closed_sites, "hospital")
@@ -134,7 +137,7 @@ def closed_site_rows(scoped_fact: DataFrame, ods: DataFrame, succession: DataFra
 
 
 def orphan_code_map_entries(bnf_map: DataFrame, bnf: DataFrame) -> DataFrame:
-    """Code changes whose former code is still listed, whose current code is not, or that chain."""
+    """Code changes whose former or current code the dictionary does not list, or that chain."""
     pairs = bnf_map.select("former_bnf_code", "current_bnf_code").distinct().withColumn(
         "current_trimmed", strip_space("current_bnf_code")
     )
@@ -151,7 +154,7 @@ def orphan_code_map_entries(bnf_map: DataFrame, bnf: DataFrame) -> DataFrame:
         F.col("_cl").isNotNull().alias("current_listed"),
         F.col("_ch").isNotNull().alias("chained"),
     )
-    return out.where(F.col("former_listed") | ~F.col("current_listed") | F.col("chained"))
+    return out.where(~F.col("former_listed") | ~F.col("current_listed") | F.col("chained"))
 
 
 def _flag_set(keys: DataFrame, key: str, flag: str) -> DataFrame:

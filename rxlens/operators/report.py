@@ -20,10 +20,6 @@ from rxlens.operators.scope import prefix_matches
 DETAIL_KEYS = ["bnf_name", "hospital", "cd_category", "bnf_chapter"]
 
 
-def date_bounds(fact: DataFrame) -> DataFrame:
-    return fact.agg(F.min("month").alias("min_month"), F.max("month").alias("max_month"))
-
-
 def default_window(bounds: DataFrame) -> DataFrame:
     """The last month and the three before it; no row for an empty fact."""
     return bounds.where(F.col("max_month").isNotNull()).select(

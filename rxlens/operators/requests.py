@@ -1,8 +1,8 @@
 """Saved report requests: selection, scope, window, filters and rankings.
 
 Requests are answered together in one set of jobs rather than one job each.
-Requests that select nothing share one scope group (``"*"``), so the all-trust
-scope is resolved once however many such requests there are. Heavy work on
+Requests with equal selections share one scope group (``"*"`` when nothing is
+selected), so each scope is resolved once however many requests ask for it. Heavy work on
 the dispensing lines is done once per distinct (scope group, window), then
 fanned out to the requests that ask for it through an equi-join.
 """
@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxlens.functions.text import heading
+from rxlens.functions.text import heading, predecessor_line
+from rxlens.functions.text import predecessor_notice as notice_text
 from rxlens.operators.organisations import open_codes, open_orgs
-from rxlens.functions.text import predecessor_line
 from rxlens.operators.report import product_totals
 from rxlens.operators.scope import widen_with_predecessors
 
@@ -88,10 +88,17 @@ def valid_selection(requests: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def with_scope_group(valid: DataFrame) -> DataFrame:
-    """Adds ``scope_group``: the request's own id, or the shared group when nothing is selected."""
-    return valid.withColumn(
-        "scope_group", F.when(F.col("level") == "all", F.lit(ALL_GROUP)).otherwise(F.col(RID).cast("string"))
+    """Adds ``scope_group``, which names the valid choices, so that equal selections share one scope.
+
+    Trusts decide alone; care boards also depend on the regions chosen.
+    """
+    choices = lambda *lists: F.to_json(F.struct("level", *lists))
+    group = (
+        F.when(F.col("level") == "trust", choices("valid_trusts"))
+        .when(F.col("level") == "icb", choices("valid_icbs", "valid_regions"))
+        .when(F.col("level") == "region", choices("valid_regions"))
     )
+    return valid.withColumn("scope_group", F.coalesce(group, F.lit(ALL_GROUP)))
 
 
 def group_scopes(valid: DataFrame, status: DataFrame, edges: DataFrame) -> DataFrame:
@@ -302,3 +309,25 @@ def report_summary(windows: DataFrame, counts: DataFrame, notice: DataFrame) ->
         (F.coalesce(F.col("trust_count"), F.lit(0)) == 1).alias("single_trust"),
         F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("predecessor_count"),
     )
+
+
+def report_pages(summary: DataFrame, notice: DataFrame, top: DataFrame, trend: DataFrame) -> DataFrame:
+    """Each request's whole report in one row: heading, notice, ranking and trend.
+
+    A ranking has at most ``top_n`` rows and a trend one per month of history,
+    so a page is small however large the fact is.
+    """
+    money = "decimal(38,5)"
+    notices = notice.groupBy(RID).agg(F.collect_list("line").alias("_lines"))
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "bnf_name", "items", F.col("actual_cost").cast(money).alias("actual_cost"))))
+    ranked = F.transform(ranked, lambda p: F.struct(p["bnf_name"].alias("bnf_name"), p["items"].alias("items"), p["actual_cost"].alias("actual_cost")))
+    months = F.sort_array(F.collect_list(F.struct("month", "items", F.col("actual_cost").cast(money).alias("actual_cost"))))
+    pages = (
+        summary.select(RID, "heading", "single_trust").join(notices, RID, "left")
+        .join(top.groupBy(RID).agg(ranked.alias("products")), RID, "left")
+        .join(trend.groupBy(RID).agg(months.alias("trend")), RID, "left")
+    )
+    return pages.select(
+        RID, "heading", notice_text("_lines").alias("notice"), "single_trust",
+        F.coalesce("products", F.array()).alias("products"), F.coalesce("trend", F.array()).alias("trend"),
+    )

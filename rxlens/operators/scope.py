@@ -73,6 +73,14 @@ def in_scope(facts: DataFrame, matched_hospitals: DataFrame, fact_col: str = "ho
     return facts.join(keys, facts[fact_col] == keys["_matched"], "left_semi")
 
 
+def level_scopes(status: DataFrame, edges: DataFrame) -> DataFrame:
+    """Scopes of the whole country and of every region, care board and open trust: level, value, ods_code, via_successor."""
+    levels = {"all": F.lit("all"), "region": F.col("region"), "icb": F.col("icb"), "trust": F.col("ods_code")}
+    named = F.array(*[F.struct(F.lit(level).alias("level"), value.alias("value")) for level, value in levels.items()])
+    selected = open_orgs(status).select("ods_code", F.inline(named)).where(F.col("value").isNotNull())
+    return widen_with_predecessors(selected, edges, ["level", "value"])
+
+
 def trust_scopes(status: DataFrame, edges: DataFrame) -> DataFrame:
     """For each open code T: T itself and the closed codes that name T as a successor."""
     trusts = open_codes(status).select(F.col("ods_code").alias("trust"), "ods_code")

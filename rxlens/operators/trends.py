@@ -30,9 +30,9 @@ def hospital_month_sums(lines: DataFrame) -> DataFrame:
     )
 
 
-def totals_per_key(base: DataFrame, matched: DataFrame, key: str) -> DataFrame:
+def totals_per_key(base: DataFrame, matched: DataFrame, *keys: str) -> DataFrame:
     """Monthly items and cost per key from hospital-month sums and (key, hospital) pairs."""
-    return base.join(matched, "hospital").groupBy(key, "month").agg(
+    return base.join(matched, "hospital").groupBy(*keys, "month").agg(
         F.sum("items").cast("bigint").alias("items"), F.sum("actual_cost").cast("decimal(38,5)").alias("actual_cost")
     )
 

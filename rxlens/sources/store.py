@@ -64,7 +64,11 @@ def path_exists(spark: SparkSession, location: str) -> bool:
 
 def tables_present(spark: SparkSession, store: str) -> bool:
     """Whether both stored tables exist and can be read."""
-    return path_exists(spark, table_path(store, ODS_TABLE)) and path_exists(spark, table_path(store, FACT_TABLE))
+    return path_exists(spark, table_path(store, ODS_TABLE)) and fact_present(spark, store)
+
+
+def fact_present(spark: SparkSession, store: str) -> bool:
+    return path_exists(spark, table_path(store, FACT_TABLE))
 
 
 def read_fact(spark: SparkSession, store: str) -> DataFrame:

@@ -79,17 +79,19 @@ def read_landing_listing(spark: SparkSession, data_dir: str, fmt: str = "parquet
     return read_table(spark, data_dir, "landing_files", schemas.LANDING_FILES, fmt)
 
 
-def list_landing_files(spark: SparkSession, root: str, prefix: str = "landing/hosp-rx/") -> DataFrame:
+def list_landing_files(spark: SparkSession, root: str, prefix: str = "landing/hosp-rx/", filled: bool = False) -> DataFrame:
     """Names of the files under ``<root>/<prefix>``, as object names starting with ``prefix``.
 
     Only names are listed, never contents: Spark's file index lists the folder
     and ``inputFiles`` returns every file in it, zero-byte uploads included
     (scanning the files would skip empty ones). Hidden files (``_``, ``.``)
-    are not listed. A missing folder lists nothing.
+    are not listed. A missing folder lists nothing. With ``filled``, files
+    without content are left out.
     """
     location = f"{root.rstrip('/')}/{prefix.strip('/')}"
     try:
-        files = spark.read.format("binaryFile").load(location).inputFiles()
+        found = spark.read.format("binaryFile").load(location)
+        files = [r["path"] for r in found.where("length > 0").select("path").collect()] if filled else found.inputFiles()
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise

@@ -7,4 +7,4 @@ f AS (
          current_trimmed IN (SELECT presentation_code FROM bnf) AS current_listed,
          current_trimmed IN (SELECT former_bnf_code FROM bnf_map) AS chained
   FROM p)
-SELECT * FROM f WHERE former_listed OR NOT current_listed OR chained
+SELECT * FROM f WHERE NOT former_listed OR NOT current_listed OR chained

@@ -29,6 +29,7 @@ from rxlens.operators import trends as trend_ops
 from rxlens.functions.codes import NO_CD_STATUS
 from rxlens.operators.requests import RID
 from rxlens.plans.broadcast import bounded_broadcast, settle
+from rxlens.sources import store as store_io
 from rxlens.sources import tables
 
 
@@ -138,16 +139,70 @@ class Workspace:
 
     @cached_property
     def per_trust_monthly(self) -> DataFrame:
-        matched = scope_ops.hospitals_in_scope(self.raw_hospitals, self.trust_scopes, ["trust"])
-        matched = bounded_broadcast(settle(matched))
-        base = trend_ops.hospital_month_sums(scope_ops.in_scope(self.lines(), matched))
-        monthly = trend_ops.totals_per_key(base, matched, "trust")
+        base = trend_ops.hospital_month_sums(scope_ops.in_scope(self.lines(), self.trust_hospitals))
+        monthly = trend_ops.totals_per_key(base, self.trust_hospitals, "trust")
         return monthly.withColumnRenamed("trust", "ods_code")
 
+    @cached_property
+    def per_level_monthly(self) -> DataFrame:
+        """The monthly trend at every level of the hierarchy, from one pass over the lines."""
+        keys = ["level", "value"]
+        scopes = settle(scope_ops.level_scopes(self.status, self.edges))
+        matched = bounded_broadcast(settle(scope_ops.hospitals_in_scope(self.raw_hospitals, scopes, keys)))
+        base = trend_ops.hospital_month_sums(scope_ops.in_scope(self.lines(), matched))
+        return trend_ops.totals_per_key(base, matched, *keys)
+
+    @cached_property
+    def trust_hospitals(self) -> DataFrame:
+        """Each open trust with the hospitals in its scope."""
+        return bounded_broadcast(settle(scope_ops.hospitals_in_scope(self.raw_hospitals, self.trust_scopes, ["trust"])))
+
     def request_set(self, requests: DataFrame | None = None) -> "RequestSet":
         return RequestSet(self, self.requests if requests is None else requests)
 
 
+class StoredWorkspace(Workspace):
+    """The same building blocks over the stored fact and organisations alone.
+
+    Reports then aggregate the fact instead of classifying raw lines again, and
+    a range of months reads only the folders of those months.
+    """
+
+    def __init__(self, spark: SparkSession, store: str, requests: DataFrame | None = None):
+        self.spark = spark
+        self.store = store
+        self._requests = requests
+
+    @cached_property
+    def ods(self) -> DataFrame:
+        return store_io.read_ods_mapping(self.spark, self.store)
+
+    @property
+    def requests(self) -> DataFrame:
+        return self._requests
+
+    def fact(self, first_period: int | None = None, last_period: int | None = None) -> DataFrame:
+        rows = store_io.read_fact(self.spark, self.store)
+        for period, keep in ((first_period, F.col("month").__ge__), (last_period, F.col("month").__le__)):
+            if period is not None:
+                rows = rows.where(keep(F.lit(dt.date(period // 100, period % 100, 1))))
+        return rows
+
+    def lines(self, first_period: int | None = None, last_period: int | None = None) -> DataFrame:
+        """Fact rows in the shape of classified lines; their sums are the same."""
+        return self.fact(first_period, last_period).withColumnsRenamed(
+            {"cd_category": "_raw_category", "quantity": "total_quantity", "items": "total_items", "actual_cost": "total_actual_cost"}
+        )
+
+    @cached_property
+    def month_bounds(self) -> tuple[dt.date | None, dt.date | None]:
+        return tuple(self.fact().agg(F.min("month"), F.max("month")).first())
+
+    @cached_property
+    def raw_hospitals(self) -> DataFrame:
+        return settle(self.fact().select("hospital").distinct())
+
+
 class RequestSet:
     """All saved requests (or any table shaped like them) answered together.
 
@@ -253,3 +308,7 @@ class RequestSet:
     @cached_property
     def summary(self) -> DataFrame:
         return request_ops.report_summary(self.windows, self.counts, self.notice)
+
+    @cached_property
+    def pages(self) -> DataFrame:
+        return request_ops.report_pages(self.summary, self.notice, self.top, self.trend)
