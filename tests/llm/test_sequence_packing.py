@@ -2,12 +2,14 @@
 
 import os
 import random
+import zlib
 from array import array
 
 import pytest
 from tokenizers import Tokenizer
 
 from rxlens.llm import sequence_packing as sp
+from rxlens.llm.queries import packed_documents
 from rxlens.llm.tokens import TextEncoder, read_tokenizer
 
 
@@ -67,33 +69,49 @@ def test_packing_is_whole_gapless_and_tight(spark, tokenizer_path, monkeypatch,
     assert len(sequences) <= (1.05 if task_pieces > 60 else 1.2) * total / 100 + 1
 
 
-@pytest.mark.parametrize("task_pieces", [sp.TASK_PIECES, 700])
-def test_pieces_stay_near_their_training_position(spark, monkeypatch, task_pieces):
-    monkeypatch.setattr(sp, "TASK_PIECES", task_pieces)
+def test_ordered_pieces_stay_near_their_training_position():
     rng = random.Random(7)
-    pieces = spark.createDataFrame([(i, rng.randint(1, 100)) for i in rng.sample(range(2000), 2000)], "due int, length int").cache()
-    places = sorted(sp.pack(pieces, capacity=100, open_sequences=16, order=["due"]).collect(), key=lambda r: r.due)
-    assert [r.due for r in places] == list(range(2000))
-    ends, begun = {}, []
-    for r in places:
-        assert r.offset == ends.get(r.sequence_id, 0)
-        if r.offset == 0:
-            assert not begun or r.sequence_id > begun[-1]
-            begun.append(r.sequence_id)
-        assert r.sequence_id in begun[-16:]
-        ends[r.sequence_id] = r.offset + r.length
-    assert max(ends.values()) <= 100 and len(ends) <= 1.15 * sum(ends.values()) / 100
-
-
-def test_sequences_hold_the_ids_at_their_places(spark, tokenizer_path):
-    docs = spark.createDataFrame([(i, "word " * i) for i in range(1, 30)], "doc_id bigint, text string")
-    pieces = sp.token_pieces(docs, read_tokenizer(tokenizer_path), end_id=2, capacity=64).cache()
-    places = sp.pack(pieces.drop("ids"), capacity=64)
-    whole = {r.sequence_id: (r.length, bytes(r.ids)) for r in sp.sequences(pieces, places).collect()}
-    ids = {(r.doc_id, r.piece): bytes(r.ids) for r in pieces.collect()}
-    for r in places.collect():
-        assert whole[r.sequence_id][1][4 * r.offset : 4 * (r.offset + r.length)] == ids[r.doc_id, r.piece]
-    assert all(len(found) == 4 * length for length, found in whole.values())
+    opened, ends, begun, total = sp.OpenSequences(100, 16, in_order=True), {}, [], 0
+    for _ in range(2000):
+        size = rng.randint(1, 100)
+        number, offset = opened.place(size)
+        assert offset == ends.get(number, 0) and number not in opened.closed[:-1]
+        if offset == 0:
+            begun.append(number)
+        assert number in begun[-16:]
+        ends[number], total = offset + size, total + size
+    assert begun == sorted(begun) and max(ends.values()) <= 100 and len(ends) <= 1.15 * total / 100
+    assert len(set(opened.closed)) == len(opened.closed) >= len(ends) - 16
+
+
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "byte_bpe_50k.tiktoken"])
+def test_very_long_white_space(tokenizer_path, file):
+    encode, whole = TextEncoder(read_tokenizer(os.path.join(os.path.dirname(tokenizer_path), file))), Tokenizer.from_file(tokenizer_path)
+    for blank in (" ", "\t", "\n", "\u2003"):
+        for text in (blank * 1_000_000, f"a{blank * 1_000_000}b", f"{blank * 1_000_000} 'll {blank * 1500}\n"):
+            assert encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_vocabularies_with_other_splits_are_refused(tokenizer_path):
+    with pytest.raises(ValueError):
+        TextEncoder(read_tokenizer(tokenizer_path.replace("byte_bpe_50k", "word_bpe_49k")))
+
+
+def test_registered_columns_and_digests(spark, tokenizer_path, scratch):
+    texts = [(1, "one two three " * 900), (2, None), (3, "four")]
+    spark.createDataFrame(texts, "doc_id int, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = packed_documents(spark, scratch)
+    types = dict(got.dtypes)
+    assert types == {
+        "doc_id": "bigint", "piece": "int", "start": "bigint", "length": "bigint", "ids_crc32": "bigint", "sequence_id": "bigint", "offset": "bigint"
+    }
+    whole, expected = Tokenizer.from_file(tokenizer_path), set()
+    for doc_id, text in texts:
+        ids = [*whole.encode(text or "", add_special_tokens=False).ids, 2]
+        ends = [*range(len(ids), 0, -1024), 0][::-1]
+        for piece, (start, end) in enumerate(zip(ends, ends[1:])):
+            expected.add((doc_id, piece, start, end - start, zlib.crc32(array("I", ids[start:end]).tobytes())))
+    assert {tuple(r)[:5] for r in got.collect()} == expected
 
 
 def test_empty_table(spark, tokenizer_path):
