@@ -29,13 +29,15 @@ from rxlens.llm.words import NOT_LETTERS, Words, mix, slices, words_of
 from rxlens.plans.broadcast import settle
 
 # Bytes of the first level's prefixes; each level doubles them.
-FIRST_BYTES = 4
+FIRST_BYTES = 8
 # Bits of the map of kept prefixes (4 MB).
 MAP_BITS = 25
 # Bits in one row of Spark's bitmaps.
 _BUCKET = 1 << 15
 # Shares are given in parts of this many.
 SCALE = 1_000_000_000
+# Bits that number the texts of a slice while prefixes are counted; those above them hold the prefix.
+_TEXT_BITS = 22
 # Terms compared at a time.
 RUN_TERMS = 2048
 
@@ -181,20 +183,15 @@ def _within(batch: pa.RecordBatch, column: str, hashes: np.ndarray, text: np.nda
 
 
 def _is_kept(hashes: np.ndarray, kept: np.ndarray) -> np.ndarray:
-    slot = (hashes & np.uint64((1 << MAP_BITS) - 1)).astype(np.int64)
+    slot = (hashes >> np.uint64(_TEXT_BITS + 1) & np.uint64((1 << MAP_BITS) - 1)).astype(np.int64)
     return (kept[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
 
 
-def _tally(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each distinct key, one of its places, in how many texts it occurs, and how often."""
-    order = np.argsort(keys, kind="stable")
-    keys, text = keys[order], text[order]
-    new = np.ones(len(keys), dtype=bool)
-    new[1:] = keys[1:] != keys[:-1]
-    first = np.flatnonzero(new)
-    new[1:] |= text[1:] != text[:-1]
-    documents = np.add.reduceat(new, first, dtype=np.int64) if len(first) else first
-    return order[first], documents, np.diff(first, append=len(keys))
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before."""
+    new = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return new
 
 
 def _prefixes(length: int, kept: np.ndarray | None, known: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -203,33 +200,44 @@ def _prefixes(length: int, kept: np.ndarray | None, known: int) -> Callable[[Ite
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, text = _letters(batch)
-            prefixes, longer = words.prefixes(length), words.end - words.start > length
-            if kept is not None:
-                left = _is_kept(_within(batch, "language", words.prefixes(known), text), kept)
-                prefixes, longer, text = prefixes[left], longer[left], text[left]
-            prefixes = _within(batch, "language", prefixes, text)
-            place, documents, _ = _tally(prefixes, text)
-            more = np.zeros(len(place), dtype=bool)
-            more[np.searchsorted(prefixes[place], prefixes[longer])] = True
+            longer = (words.end - words.start > length).astype(np.uint64)
+            hashes = [_within(batch, "language", h, text) for h in words.prefixes(*([known] if known else []), length)]
+            # Texts without terms are not numbered, so the numbers of a slice are few enough.
+            number = (np.cumsum(words.counts > 0) - 1)[text].astype(np.uint64)
+            rows = hashes[-1] >> np.uint64(_TEXT_BITS + 1) << np.uint64(_TEXT_BITS + 1) | number << np.uint64(1) | longer
+            if known:
+                rows = rows[_is_kept(hashes[0], kept)]
+            rows = np.sort(rows)
+            prefix = rows >> np.uint64(_TEXT_BITS + 1)
+            first = np.flatnonzero(_changes(prefix))
+            once = _changes(rows >> np.uint64(1))
+            documents = np.add.reduceat(once, first, dtype=np.int64) if len(first) else first
+            longer = np.bitwise_or.reduceat(rows & np.uint64(1), first) == 1 if len(first) else first == 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(prefixes[place].view(np.int64)), pa.array(documents), pa.array(more)], names=["prefix", "documents", "longer"]
+                [pa.array(prefix[first].view(np.int64)), pa.array(documents), pa.array(longer)], names=["prefix", "documents", "longer"]
             )
 
     return run
 
 
 def _terms(length: int, kept: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The terms that the last level kept, by language and source."""
+    """The terms that the last level kept, which are no longer than its ``length``, by language and source."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, text = _letters(batch)
-            left = np.flatnonzero(_is_kept(_within(batch, "language", words.prefixes(length), text), kept))
-            place, documents, count = _tally(_within(batch, "group", words.hashes[left], text[left]), text[left])
-            at = left[place]
+            left = np.flatnonzero((words.end - words.start <= length) & _is_kept(_within(batch, "language", words.hashes, text), kept))
+            keys, text = _within(batch, "group", words.hashes[left], text[left]), text[left]
+            order = np.argsort(keys)
+            new = _changes(keys[order])
+            first = np.flatnonzero(new)
+            by_term = np.sort((np.cumsum(new) - 1) << 32 | text[order])
+            documents = np.bincount((by_term >> 32)[_changes(by_term)], minlength=len(first))
+            count = np.diff(first, append=len(keys))
+
+            at, owner = left[order[first]], pa.array(text[order[first]])
             data = words.data.tobytes()
             terms = [data[a:b].lower().decode() for a, b in zip(words.start[at].tolist(), words.end[at].tolist())]
-            owner = pa.array(text[at])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("lang").take(owner), batch.column("source").take(owner), pa.array(terms, pa.string()), pa.array(documents), pa.array(count)],
                 names=["lang", "source", "term", "documents", "count"],

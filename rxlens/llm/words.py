@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -75,9 +76,13 @@ class Words:
     start: np.ndarray
     end: np.ndarray
     first: np.ndarray
-    hashes: np.ndarray
     fold_case: bool = False
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """Hash of each word."""
+        return next(self._spans(self.end))
+
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
@@ -121,9 +126,25 @@ class Words:
         texts = pa.LargeStringArray.from_buffers(len(column), pa.py_buffer(offsets), pa.py_buffer(self.data[kept]))
         return pa.compute.if_else(column.is_valid(), texts.cast(pa.string()), None)
 
-    def prefixes(self, length: int) -> np.ndarray:
-        """Hash of each word's first ``length`` bytes; a word that is no longer has its own hash."""
-        return _hash_spans(self.data, self.start, np.minimum(self.end, self.start + length), self.fold_case)
+    def prefixes(self, *lengths: int) -> Iterator[np.ndarray]:
+        """For each length, the hashes of the words' first bytes; a word that is no longer has its own hash."""
+        return self._spans(*[np.minimum(self.end, self.start + length) for length in lengths])
+
+    def _spans(self, *ends: np.ndarray) -> Iterator[np.ndarray]:
+        """For each array of ends, the hashes of the bytes from the words' starts to there."""
+        table = _BYTE_FOLDED if self.fold_case else _BYTE
+        hashes = [np.empty(len(self.start), dtype=np.uint64) for _ in ends]
+        at = 0
+        while at < len(self.start):
+            to = max(at + 1, int(np.searchsorted(self.end, self.start[at] + _STRETCH, side="right")))
+            low, high = self.start[at], self.end[to - 1]
+            up, down = _Powers.upto(int(high - low) + 1)
+            sums = np.concatenate(([np.uint64(0)], np.cumsum(table[self.data[low:high]] * up[: high - low], dtype=np.uint64)))
+            start = self.start[at:to] - low
+            for found, end in zip(hashes, ends):
+                found[at:to] = (sums[end[at:to] - low] - sums[start]) * down[start]
+            at = to
+        return (mix(found + (end - self.start).astype(np.uint64) * _BASE) for found, end in zip(hashes, ends))
 
     def inside(self, n: int) -> np.ndarray:
         """Whether the ``n`` words from each word on lie in one text."""
@@ -185,20 +206,4 @@ def words_of(column: pa.Array, fold_case: bool = False, blank: np.ndarray = _BLA
     start = np.flatnonzero(filled & ~before)
     after = np.concatenate((filled[1:], [False])) & ~edge[1:]
     end = np.flatnonzero(filled & ~after) + 1
-    hashes = _hash_spans(data, start, end, fold_case)
-    return Words(data, offsets, start, end, np.searchsorted(start, offsets), hashes, fold_case)
-
-
-def _hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case: bool) -> np.ndarray:
-    """Hash of the bytes from each ``start`` to its ``end``, for spans that follow one another."""
-    table = _BYTE_FOLDED if fold_case else _BYTE
-    hashes = np.empty(len(start), dtype=np.uint64)
-    at = 0
-    while at < len(start):
-        to = max(at + 1, int(np.searchsorted(end, start[at] + _STRETCH, side="right")))
-        low, high = start[at], end[to - 1]
-        up, down = _Powers.upto(int(high - low) + 1)
-        sums = np.concatenate(([np.uint64(0)], np.cumsum(table[data[low:high]] * up[: high - low], dtype=np.uint64)))
-        hashes[at:to] = (sums[end[at:to] - low] - sums[start[at:to] - low]) * down[start[at:to] - low]
-        at = to
-    return mix(hashes + (end - start).astype(np.uint64) * _BASE)
+    return Words(data, offsets, start, end, np.searchsorted(start, offsets), fold_case)

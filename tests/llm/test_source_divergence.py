@@ -63,10 +63,10 @@ def test_prefixes_of_few_documents_are_dropped_level_by_level(spark, monkeypatch
     passes = []
     levels = sd._prefixes
     monkeypatch.setattr(sd, "_prefixes", lambda length, *known: passes.append(length) or levels(length, *known))
-    rows = [(f"common {'rare' + chr(97 + i) * 40}", "en", "s") for i in range(12)]
+    rows = [(f"common {'seldomly' + chr(97 + i) * 40}", "en", "s") for i in range(12)]
     found = {(r.term, r["count"]) for r in sd.frequent_terms(frame(spark, rows), least=10).collect()}
-    # "rare" is a frequent prefix at first, but no term that starts with it is frequent.
-    assert found == {("common", 12)} and passes == [4, 8]
+    # "seldomly" is a frequent prefix at first, but no term that starts with it is frequent.
+    assert found == {("common", 12)} and passes == [8, 16]
 
 
 def test_shares_stay_exact_beyond_64_bits():
