@@ -13,7 +13,7 @@ NO_CD_STATUS = "No Controlled Drug Status"
 UNKNOWN_CHAPTER = "Unknown chapter"
 # Monthly landing files: <prefix><anything>_YYYYMM.csv
 LANDING_PREFIX = "landing/hosp-rx/HOSP_RX_MONTHLY_"
-LANDING_MONTH_PATTERN = r"_(\d{6})\.csv$"
+LANDING_MONTH_PATTERN = r"_(\d{6})\.csv\z"
 
 
 def col(c: str | Column) -> Column:
