@@ -451,6 +451,12 @@ def spend_anomaly_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_ops.spend_anomaly_months(Workspace(spark, data_dir).per_trust_monthly)
 
 
+def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each open trust's expected monthly cost in the coming year, and the same forecast made a year ago beside the actual cost."""
+    ws = Workspace(spark, data_dir)
+    return trend_ops.spend_forecast(settle(ws.per_trust_monthly), ws.month_bounds[1])
+
+
 def monthly_totals_every_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend of the whole country, each region, each care board and each trust."""
     return Workspace(spark, data_dir).per_level_monthly

@@ -1,4 +1,4 @@
-"""Trust-level trends: monthly totals per trust, straight-line fits and cost anomalies.
+"""Trust-level trends: monthly totals per trust, straight-line fits, cost anomalies and forecasts.
 
 Lines are first summed per hospital and month; only those partial sums are
 fanned out to the trusts whose scope contains the hospital. A hospital that
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlens.functions.codes import NO_CD_STATUS
@@ -22,6 +22,8 @@ ANOMALY_THRESHOLD = 3.5
 MAD_SCALE = 0.6745
 # Scales the mean absolute deviation likewise, where more than half of a trust's months are equal.
 MEAN_SCALE = 0.797885
+# Months of history that a forecast rests on: whole years, so that every season counts alike.
+FORECAST_HISTORY = 24
 
 
 def hospital_month_sums(lines: DataFrame) -> DataFrame:
@@ -77,6 +79,44 @@ def spend_anomaly_months(monthly: DataFrame, key: str = "ods_code") -> DataFrame
     )
 
 
+def spend_forecast(monthly: DataFrame, last_month: dt.date | None, key: str = "ods_code") -> DataFrame:
+    """Monthly cost expected of each key in the year after ``last_month``, and in the year up to it as a test.
+
+    The test forecasts rest only on what was known before the test year, so their
+    errors show what to expect of the coming year's. A forecast is the key's
+    average monthly cost over the last two years, or since its first month if
+    that is later, times the season: how the calendar month's cost, over all keys
+    together, compares with the average month's. Single trusts buy too unevenly
+    to show a season of their own. Months without a row or a cost count as 0, and
+    without any history the forecast is 0.
+    """
+    last = F.lit(last_month).cast("date")
+    origin = lambda is_test: F.when(is_test, F.add_months(last, -12)).otherwise(last)
+    costs = monthly.select(key, "month", F.coalesce("actual_cost", F.lit(0)).cast("decimal(38,5)").alias("actual_cost"))
+    both = F.explode(F.array(F.lit(True), F.lit(False))).alias("is_test")
+    age = F.months_between(origin(F.col("is_test")), F.col("month"))
+    known = costs.select("*", both).where(age.between(0, FORECAST_HISTORY - 1))
+
+    months = known.groupBy("is_test", "month").agg(F.sum("actual_cost").cast("double").alias("cost"))
+    seasons = months.groupBy("is_test", F.month("month").alias("season")).agg(F.avg("cost").alias("cost"))
+    # Corrections can outweigh a month's cost; such a month has no season.
+    usual = F.avg(F.greatest("cost", F.lit(0.0))).over(Window.partitionBy("is_test"))
+    seasons = seasons.select("is_test", "season", F.try_divide(F.greatest("cost", F.lit(0.0)), usual).alias("factor"))
+
+    keys = costs.groupBy(key).agg(F.min("month").alias("first")).select("*", both)
+    span = F.least(F.months_between(origin(F.col("is_test")), F.col("first")) + 1, F.lit(FORECAST_HISTORY))
+    sums = known.groupBy(key, "is_test").agg(F.sum("actual_cost").cast("double").alias("total"))
+    ahead = F.explode(F.transform(F.sequence(F.lit(1), F.lit(12)), lambda i: F.add_months(origin(F.col("is_test")), i)))
+    rows = keys.join(sums, [key, "is_test"], "left").select(key, "is_test", (F.col("total") / span).alias("level"), ahead.alias("month"))
+    rows = rows.where("month is not null").withColumn("season", F.month("month"))
+    rows = rows.join(F.broadcast(seasons), ["is_test", "season"], "left").join(costs, [key, "month"], "left")
+    return rows.select(
+        key, "month", "is_test",
+        F.coalesce(F.col("level") * F.coalesce("factor", F.lit(1.0)), F.lit(0.0)).alias("forecast"),
+        F.when(F.col("is_test"), F.coalesce("actual_cost", F.lit(0))).cast("decimal(38,5)").alias("actual_cost"),
+    )
+
+
 def category_monthly_totals(lines: DataFrame) -> DataFrame:
     visible = lines.withColumn("cd_category", F.coalesce(F.col("_raw_category"), F.lit(NO_CD_STATUS)))
     return visible.groupBy("month", "cd_category").agg(
