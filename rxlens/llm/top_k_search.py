@@ -22,7 +22,7 @@ from rxlens.llm.vector_blocks import best_of_all, first_rows, matrix, results
 
 # Vectors of a shard that are scored in full to find the first score to beat.
 SEED_ROWS = 512
-# Queries whose essential terms are traversed together.
+# Queries whose first scores and bounds are found together.
 TOGETHER = 256
 # Non-essential terms probed between two looks at which vectors can still compete.
 PROBE_TERMS = 4
@@ -71,15 +71,13 @@ def max_score(postings: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tup
     terms = np.argsort(lift, axis=1, kind="stable")
     reach = least.sum(axis=1)[:, None] + np.cumsum(np.take_along_axis(lift, terms, axis=1), axis=1)
     splits = (reach < beat[:, None]).sum(axis=1) if enough else np.zeros(len(queries), dtype=np.int64)
-    essential = np.ones(queries.shape, dtype=bool)
-    np.put_along_axis(essential, terms, np.arange(terms.shape[1]) >= splits[:, None], axis=1)
-    traversed = np.where(essential, queries, 0) @ postings
 
-    for i, scores in enumerate(traversed):
+    for i, split in enumerate(splits):
+        essential, rest = terms[i, split:], terms[i, :split][::-1]
+        scores = queries[i, essential] @ postings[essential]
         if not enough:
             yield np.arange(len(scores)), scores
             continue
-        rest = terms[i, : splits[i]][::-1]
         scores, left = scores + least[i, rest].sum(), lift[i, rest].sum()
         places = np.flatnonzero(scores + left >= beat[i])
         scores = scores[places]
