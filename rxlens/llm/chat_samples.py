@@ -38,8 +38,9 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     whole = steps.groupBy("conv_id").agg(F.sum("digest").cast("decimal(38,0)").alias("prefix"), F.max("number").alias("number"))
     last = whole.select("conv_id", F.col("number").alias("last"))
     longer = prefixes.join(last, "conv_id").where("number < last").select("prefix", "number").distinct()
-    kept = whole.join(longer, ["prefix", "number"], "left_anti")
-    return kept.groupBy("prefix", "number").agg(F.min("conv_id").alias("conv_id")).select("conv_id")
+    # Equal conversations come down to one first, so that a common one is a single row in the join.
+    once = whole.groupBy("prefix", "number").agg(F.min("conv_id").alias("conv_id"))
+    return once.join(longer, ["prefix", "number"], "left_anti").select("conv_id")
 
 
 def render_chats(turns: DataFrame) -> DataFrame:
