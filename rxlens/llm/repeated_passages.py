@@ -15,6 +15,9 @@ their k-mer at the same place, so copies meet at the same node.
    windows are compared.
 3. The repeated stretches are joined to their texts and cut out.
 
+Windows are compared by 128 bits, an edge's hash and its twin: among the windows
+of a very large corpus, 64 bits alone would make some of them equal by chance.
+
 Copies within one slice of texts are recognised before the shuffle, and a node
 that branches within a slice spreads its edges by their own hash, so a passage
 that a third of all texts share sends one row per slice to its node.
@@ -35,9 +38,9 @@ from rxlens.plans.broadcast import settle
 # Rows without an id count as last.
 _LAST = (1 << 63) - 1
 _OPEN, _BRANCHES, _REPEATS = 0, 1, 2
-_EDGE = "home bigint, edge bigint, doc bigint, version int, start int, length int, state tinyint"
+_EDGE = "home bigint, edge bigint, twin bigint, doc bigint, version int, start int, length int, state tinyint"
 _STRETCH = "doc bigint, version int, start int, length int, branches boolean"
-_NAMES = ["home", "edge", "doc", "version", "start", "length", "state"]
+_NAMES = ["home", "edge", "twin", "doc", "version", "start", "length", "state"]
 
 
 def without_repeated_passages(documents: DataFrame, window: int = 20, anchor: int = 8) -> DataFrame:
@@ -74,7 +77,7 @@ def without_repeated_passages(documents: DataFrame, window: int = 20, anchor: in
 
 
 def _meet(edges: DataFrame) -> DataFrame:
-    order = ["home", "edge", "doc", "version", "start"]
+    order = ["home", "edge", "twin", "doc", "version", "start"]
     return edges.repartition("home").sortWithinPartitions(*order).mapInArrow(_compare, _STRETCH)
 
 
@@ -99,11 +102,12 @@ def _edges(window: int, anchor: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
                 place[lower] = at[lower] + step
             first = np.flatnonzero(np.diff(place, prepend=-1) | (np.diff(at, prepend=-1) != 1))
             length = np.diff(first, append=len(at))
-            sequence = words.grams(window)
             begin = at[first]
             # The first and the last window overlap, so together they fix every word of the stretch.
-            edge = mix(sequence[begin] + mix(sequence[begin + length - 1] + length.astype(np.uint64)))
-            yield _posted(batch, words, lowest[first], edge, begin, length)
+            edge, twin = (
+                mix(x[begin] + mix(x[begin + length - 1] + length.astype(np.uint64))) for x in words.twin_grams(window)
+            )
+            yield _posted(batch, words, lowest[first], edge, twin, begin, length)
 
     return run
 
@@ -117,8 +121,8 @@ def _windows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             text, start, length = _stretches(batch)
             begin = words.first[text] + start
             at = np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())
-            sequence = words.grams(window)[at]
-            yield _posted(batch, words, sequence, sequence, at, np.ones(len(at), dtype=np.int64))
+            sequence, twin = (x[at] for x in words.twin_grams(window))
+            yield _posted(batch, words, sequence, sequence, twin, at, np.ones(len(at), dtype=np.int64))
 
     return run
 
@@ -132,18 +136,18 @@ def _stretches(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return np.repeat(np.arange(len(sizes)), sizes), start, length
 
 
-def _posted(batch, words, node, edge, begin, length) -> pa.RecordBatch:
+def _posted(batch, words, node, edge, twin, begin, length) -> pa.RecordBatch:
     """Rows that bring edges to their nodes, less what this slice alone decides."""
     doc = batch.column("doc").to_numpy(zero_copy_only=False)
     version = batch.column("version").to_numpy(zero_copy_only=False)
     text = np.searchsorted(words.first, begin, side="right") - 1
     start = begin - words.first[text]
-    order = np.lexsort((start, version[text], doc[text], edge, node))
-    node, edge, start, length, text = (x[order] for x in (node, edge, start, length, text))
+    order = np.lexsort((start, version[text], doc[text], twin, edge, node))
+    node, edge, twin, start, length, text = (x[order] for x in (node, edge, twin, start, length, text))
     doc, version = doc[text], version[text]
 
     changed = lambda *columns: np.concatenate(([True], np.logical_or.reduce([c[1:] != c[:-1] for c in columns])))[: len(node)]
-    new_node, new_edge = changed(node), changed(node, edge)
+    new_node, new_edge = changed(node), changed(node, edge, twin)
     once = new_edge | changed(doc, version, start)
     group = np.cumsum(new_node) - 1
     branching = (np.bincount(group, weights=new_edge) > 1) if len(node) else np.zeros(0, dtype=bool)
@@ -158,6 +162,7 @@ def _posted(batch, words, node, edge, begin, length) -> pa.RecordBatch:
     columns = [
         np.concatenate((home[once], marks)).view(np.int64),
         np.concatenate((edge[once].view(np.int64), none + np.iinfo(np.int64).min)),
+        np.concatenate((twin[once].view(np.int64), none)),
         np.concatenate((doc[once], none)),
         np.concatenate((version[once], none)).astype(np.int32),
         np.concatenate((start[once], none)).astype(np.int32),
@@ -182,10 +187,10 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(rows[0]):
             continue
         before = [np.concatenate((x[:1] if last is None else l, x[:-1])) for x, l in zip(rows, last or rows)]
-        home, edge, doc, version, start, length, state = rows
-        new = (edge != before[1]) | (home != before[0])
+        home, edge, twin, doc, version, start, length, state = rows
+        new = (edge != before[1]) | (twin != before[2]) | (home != before[0])
         new[0] |= last is None
-        same = ~new & (doc == before[2]) & (version == before[3]) & (start == before[4])
+        same = ~new & (doc == before[3]) & (version == before[4]) & (start == before[5])
         first = np.flatnonzero(new)
         yield _found([x[~new & ~same] for x in rows], np.zeros(int((~new & ~same).sum()), dtype=bool))
         if len(first):
@@ -202,9 +207,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _found(rows: list[np.ndarray], branches: np.ndarray) -> pa.RecordBatch:
-    real = rows[5] > 0
+    real = rows[6] > 0
     return pa.RecordBatch.from_arrays(
-        [pa.array(x[real]) for x in (*rows[2:6], branches)], names=["doc", "version", "start", "length", "branches"]
+        [pa.array(x[real]) for x in (*rows[3:7], branches)], names=["doc", "version", "start", "length", "branches"]
     )
 
 

@@ -25,6 +25,7 @@ _STRETCH = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C13)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _STEP = 0xD1342543DE82EF95
+_TWIN_STEP = 0xAF251AF3B0F025B5
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 # All bytes but those of ASCII letters and of characters beyond ASCII.
@@ -113,6 +114,10 @@ class Words:
         """Hash of the ``n`` words from each word on; only meaningful where they lie in one text."""
         return mix(roll(self.hashes, n))
 
+    def twin_grams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """``grams`` and a second hash independent of them: 128 bits for each run of ``n`` words."""
+        return self.grams(n), mix(roll(self.hashes, n, _TWIN_STEP))
+
     def without(self, removed: np.ndarray, column: pa.Array) -> pa.Array:
         """The texts less the marked words, each with the white space after it; nulls as in ``column``."""
         ends = np.concatenate((self.start[1:], [len(self.data)])).astype(np.int64)[: len(self.start)]
@@ -152,10 +157,10 @@ class Words:
         return np.arange(len(self.hashes)) + n <= last
 
 
-def roll(values: np.ndarray, n: int) -> np.ndarray:
+def roll(values: np.ndarray, n: int, step: int = _STEP) -> np.ndarray:
     """Order-aware 64-bit sum of ``n`` successive values from each position (zeros follow the end)."""
     total, width, have = np.zeros_like(values), 1, 0
-    power, step = values, _STEP
+    power = values
     while n:
         if n & 1:
             total = total * np.uint64(step) + _ahead(power, have)

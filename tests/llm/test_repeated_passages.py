@@ -4,7 +4,10 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
+
 from rxlens.llm.repeated_passages import without_repeated_passages
+from rxlens.llm.words import words_of
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -49,6 +52,30 @@ def test_equals_walk_over_all_windows(spark):
     assert sorted(got) == by_all_windows(rows)
 
 
+def test_windows_with_equal_first_hashes_are_told_apart(monkeypatch):
+    # All windows share one 64-bit hash here; the other one alone has to keep different passages apart.
+    from rxlens.llm import repeated_passages
+
+    class Words:
+        def __init__(self, column):
+            self.words = words_of(column)
+
+        def __getattr__(self, name):
+            return getattr(self.words, name)
+
+        def twin_grams(self, n):
+            first, second = self.words.twin_grams(n)
+            return first * 0 + 1, second
+
+    text = pa.array([" ".join(f"{a}{i}" for i in range(20)) for a in "abca"])
+    monkeypatch.setattr(repeated_passages, "words_of", Words)
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([1, 2, 3, 4]), pa.array([0] * 4, pa.int32()), text], names=["doc", "version", "text"]
+    )
+    edges = pa.Table.from_batches(repeated_passages._edges(20, 8)(iter([batch]))).to_pylist()
+    assert [e["doc"] for e in edges if e["state"] == repeated_passages._REPEATS] == [4]
+
+
 def test_clean_texts_stay_as_they_are_and_other_columns_survive(spark):
     passage = " ".join(f"p{i}" for i in range(30))
     rows = [(1, f"  {passage}\n\nfin ", "a", 9), (2, f"start\n{passage}  end\n", "b", 9), (3, None, None, 9), (4, "\n ", "c", 9)]
