@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 from rxlens import jobs
 from tests.oracle import as_multiset
@@ -69,6 +71,22 @@ def test_fact_stream_restarts_without_losing_or_repeating_rows(spark, data_root,
     same(third, jobs.prescribing_fact(spark, source))
 
 
+def test_replayed_and_empty_batches_change_nothing(spark, scratch):
+    from rxlens.streaming import jobs as stream_jobs
+
+    columns = "month date, bnf_name string, bnf_code string, hospital string, bnf_chapter string, _raw_category string"
+    lines = spark.createDataFrame(
+        [(dt.date(2020, m, 1), "A", "0101", None, "1: X", None, 2.0, n, Decimal(n or 0)) for m, n in ((1, 3), (1, 4), (2, None))],
+        columns + ", total_quantity double, total_items bigint, total_actual_cost decimal(18,5)",
+    )
+    table = os.path.join(scratch, "fact")
+    for batch_id, rows in enumerate([lines.limit(0), lines, lines.where("month = '2020-01-01'")]):
+        for _ in range(2):
+            stream_jobs._merge_fact_batch(rows, batch_id, table)
+    got = {r.month.month: (r.quantity, r.items, r.actual_cost) for r in stream_jobs.read_streamed_fact(spark, table).collect()}
+    assert got == {1: (8.0, 14, 14), 2: (2.0, None, 0)}
+
+
 def test_trend_stream_restarts_without_losing_or_repeating_rows(spark, data_root, scratch):
     from pyspark.sql import functions as F
 
