@@ -106,9 +106,9 @@ def _grouped(documents: DataFrame, n: int, similarity: float) -> DataFrame:
     partners = shared.select("set_id").distinct()
     sets = settle(
         described.where("set_id is not null")
-        .join(partners, "set_id", "left_semi")
         .groupBy("set_id")
         .agg(F.min("doc_id").alias("doc_id"), *[F.min(c).alias(c) for c in ("n_shingles", *_BITS)])
+        .join(partners, "set_id", "left_semi")
     )
 
     near = settle(_verified(texts, sets, _pairs_with_pivot(shared, sets, per_mille), n, per_mille))
@@ -120,8 +120,10 @@ def _grouped(documents: DataFrame, n: int, similarity: float) -> DataFrame:
         "doc_id", "version", "n_shingles", F.coalesce("component", "set_id").alias("component")
     )
     place = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", "version")
-    leaders = labelled.where("component is not null").groupBy("component").agg(F.min(place).alias("leader"))
-    alone = F.col("component").isNull()
+    leaders = labelled.where("component is not null").groupBy("component").agg(F.min(place).alias("leader"), F.count("*").alias("rows"))
+    # Only groups of several rows need their leader looked up; they are few enough to spare a shuffle of the largest.
+    leaders = bounded_broadcast(settle(leaders.where("rows > 1").drop("rows")))
+    alone = F.col("leader").isNull()
     return labelled.join(leaders, "component", "left").select(
         "doc_id", "version", "n_shingles",
         F.when(alone, F.col("doc_id")).otherwise(F.col("leader.doc_id")).alias("component_id"),
