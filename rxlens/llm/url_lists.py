@@ -19,10 +19,12 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
     ``entries`` has entry, category, dated and listed (false for a removal). The
     last word of a day counts, where an addition outweighs a removal dated
-    alike. Rows without an entry, a date or a ``listed`` value are ignored.
+    alike. Entries may be written as URLs: scheme, user, port, query and a final
+    slash do not count. Rows without a host, a date or a ``listed`` value are
+    ignored.
     """
-    known = entries.where("entry is not null and dated is not null and listed is not null")
-    days = known.groupBy(F.lower(F.trim("entry")).alias("entry"), "category", F.col("dated").cast("timestamp").alias("since"))
+    known = entries.select(_entry(F.col("entry")).alias("entry"), "category", F.col("dated").cast("timestamp").alias("since"), "listed")
+    days = known.where("entry is not null and since is not null and listed is not null").groupBy("entry", "category", "since")
     days = days.agg(F.max("listed").alias("listed"))
     until = F.lead("since").over(Window.partitionBy("entry", "category").orderBy("since"))
     return days.withColumn("until", until).where("listed").drop("listed")
@@ -35,24 +37,38 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     host, is not blocked. Repeated rows are judged alike; columns of the two
     names are replaced.
     """
-    captures = captures.drop("blocked", "categories")
-    visits = captures.select(F.col("url").alias("_url"), F.col("fetched_at").alias("_at")).distinct()
+    kept = [c for c in captures.columns if c.lower() not in ("blocked", "categories")]
+    rows = captures.select("url", "fetched_at", F.struct(*[F.col(f"`{c}`") for c in kept]).alias("capture"))
+    keyed = rows.select("url", "fetched_at").distinct().withColumn("key", F.explode(_keys(F.col("url"))))
     intervals = bounded_broadcast(validity_intervals(entries))
-    keyed = visits.select("_url", "_at", F.explode(_keys(F.col("_url"))).alias("_key"))
-    in_force = (F.col("_key") == F.col("entry")) & (F.col("_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("_at") < F.col("until")))
-    found = keyed.join(intervals, in_force).groupBy("_url", "_at").agg(F.sort_array(F.collect_set(F.coalesce("category", F.lit("")))).alias("categories"))
-    judged = captures.join(found, (F.col("url") == F.col("_url")) & (F.col("fetched_at") == F.col("_at")), "left")
+    begun, ended = F.col("fetched_at") >= F.col("since"), F.col("fetched_at") >= F.col("until")
+    found = keyed.join(intervals, (F.col("key") == F.col("entry")) & begun & ~F.coalesce(ended, F.lit(False)))
+    found = found.groupBy("url", "fetched_at").agg(F.sort_array(F.collect_set(F.coalesce("category", F.lit("")))).alias("categories"))
+    judged = rows.join(found, ["url", "fetched_at"], "left")
     categories = F.coalesce("categories", F.array().cast("array<string>"))
-    return judged.select(*captures.columns, F.col("categories").isNotNull().alias("blocked"), categories.alias("categories"))
+    columns = [F.col("capture").getField(c).alias(c) for c in kept]
+    return judged.select(*columns, F.col("categories").isNotNull().alias("blocked"), categories.alias("categories"))
 
 
-def _keys(url: Column) -> Column:
-    """All entries that would cover a URL: its host, every domain above it, and the host with each start of the path."""
-    rest = F.regexp_replace(F.lower(F.trim(url)), r"^[a-z][a-z0-9+.-]*://|[?#].*$", "")
+def _host_and_steps(url: Column) -> tuple[Column, Column]:
+    """The host of a URL, without user, port and final dot, and the steps of its path; all in lower case."""
+    rest = F.regexp_replace(F.lower(F.trim(url)), r"^([a-z][a-z0-9+.-]*:)?//|[?#].*$", "")
     place = F.regexp_replace(rest, r"^[^/@]*@", "")
     host = F.regexp_replace(F.split_part(place, F.lit("/"), F.lit(1)), r"\.?(:\d*)?$", "")
-    labels, steps = F.split(host, r"\."), F.filter(F.split(place, "/"), lambda x: x != "")
+    return host, F.filter(F.slice(F.split(place, "/"), 2, 1 << 30), lambda x: x != "")
+
+
+def _entry(listed: Column) -> Column:
+    """An entry in the form of the keys; null without a host."""
+    host, steps = _host_and_steps(listed)
+    return F.when(host != "", F.array_join(F.concat(F.array(host), steps), "/"))
+
+
+def _keys(url: Column) -> Column:
+    """All entries that would cover a URL: its host, every domain above it, and the host with each start of the path."""
+    host, steps = _host_and_steps(url)
+    labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    inner = F.when(F.size(steps) > 1, F.sequence(F.lit(2), F.size(steps))).otherwise(F.array().cast("array<int>"))
-    paths = F.transform(inner, lambda i: F.concat(host, F.lit("/"), F.array_join(F.slice(steps, F.lit(2), i - 1), "/")))
+    starts = F.when(F.size(steps) > 0, F.sequence(F.lit(1), F.size(steps))).otherwise(F.array().cast("array<int>"))
+    paths = F.transform(starts, lambda i: F.concat(host, F.lit("/"), F.array_join(F.slice(steps, F.lit(1), i), "/")))
     return F.when(host != "", F.array_distinct(F.concat(domains, paths)))

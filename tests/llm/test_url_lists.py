@@ -29,6 +29,18 @@ def test_entries_count_only_while_they_are_in_force(spark):
         assert (r.categories, r.blocked) == (cases[r.page_id][2], bool(cases[r.page_id][2])), r
 
 
+def test_entries_written_as_urls_and_columns_with_odd_names(spark):
+    # Lists and captures are made up for the test.
+    entries = [("https://Bad.example:8080/", "a"), ("//ok.example/ads/?x=1", "b"), ("me@far.example.", "c"), ("/ads", "d"), ("http://", "e"), (" ", "f")]
+    lists = spark.createDataFrame([(*e, DAY(1), True) for e in entries], ENTRIES)
+    urls = ["http://www.bad.example/x", "http://ok.example//ads/1", "http://far.example", "http://else.example/ads", "/ads"]
+    rows = [(u, DAY(2), i, "k", "u", "t") for i, u in enumerate(urls)]
+    captures = spark.createDataFrame(rows, "url string, fetched_at timestamp, `a.b` int, key string, _url string, _at string")
+    got = judge_captures(captures, lists)
+    assert got.columns == [*captures.columns, "blocked", "categories"]
+    assert sorted((r["a.b"], *r.categories) for r in got.collect()) == [(0, "a"), (1, "b"), (2, "c"), (3,), (4,)]
+
+
 def test_empty_tables(spark):
     none, lists = spark.createDataFrame([], CAPTURES), spark.createDataFrame([], ENTRIES)
     assert judge_captures(none, lists).count() == 0
