@@ -35,7 +35,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, reranked:
     """
     filled = lambda rows: rows.where(F.exists("vector", lambda x: x != 0))
     vectors, queries = filled(vectors), filled(queries)
-    drawn = vectors.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).select("vector").toArrow()
+    # Only ids are sorted, so the task that merges them never holds more than a few bytes a row.
+    chosen = vectors.select("id").orderBy(F.xxhash64("id"), "id").limit(PIVOTS)
+    drawn = vectors.join(F.broadcast(chosen), "id", "left_semi").select("vector").toArrow()
     pivots = np.unique(matrix([drawn])[0], axis=0)
 
     def search(shard: pa.Table, asked: pa.Table) -> pa.Table:
