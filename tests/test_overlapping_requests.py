@@ -14,6 +14,7 @@ REQUESTS = [
 ]
 QUERIES = [
     "approx_trust_count",
+    "report_pages_from_store",
 ]
 
 
