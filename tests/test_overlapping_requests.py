@@ -16,6 +16,7 @@ QUERIES = [
     "approx_trust_count",
     "report_pages_from_store",
     "request_report_summary",
+    "request_reports_on_arrival",
 ]
 
 
