@@ -18,6 +18,7 @@ QUERIES = [
     "request_report_summary",
     "request_reports_on_arrival",
     "request_top_products",
+    "request_trust_breakdown",
 ]
 
 
