@@ -43,8 +43,16 @@ def without_copied_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in training order, taken as often as their source's weight asks, to within a hundredth."""
-    return mixed_documents(docs, settle(plan_mix(docs, rotating_schedule(docs), slack=0.01)))
+    """Documents in training order, taken as often as their source's weight asks, to within a hundredth.
+
+    The languages of a source share its weight equally, so rare ones are read
+    again rather than drowned, as far as the ceiling on repeats allows.
+    """
+    part = F.to_json(F.struct("lang", "source"))
+    parts = docs.select(F.col("source").alias("of"), part.alias("part")).distinct().groupBy("of").agg(F.collect_list("part").alias("parts"))
+    schedule = rotating_schedule(docs).join(parts, F.col("source").eqNullSafe(F.col("of")))
+    schedule = schedule.select(F.explode("parts").alias("source"), "progress", (F.col("weight") / F.size("parts")).alias("weight"))
+    return mixed_documents(docs, settle(plan_mix(docs.withColumn("source", part), schedule, slack=0.01)))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

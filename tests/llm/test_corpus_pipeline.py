@@ -61,6 +61,16 @@ def test_missing_labels_are_filled_in_and_texts_without_letters_go(spark):
         assert [tuple(r) for r in kept.orderBy("doc_id").collect()] == [(i, lang, text, score) for (i, _, text, score), lang in zip(rows, expected)]
 
 
+def test_identified_languages_decide_the_mix(spark):
+    # Texts made up for the test; two German ones are labelled, the third is not.
+    english, german = "the cat and the dog went to the house", "der Hund und die Katze gingen in das Haus"
+    rows = [(i, "en", f"{english} {i}", "web") for i in range(30)] + [(i, None if i == 32 else "de", f"{german} {i}", "web") for i in range(30, 33)]
+    docs = corpus_pipeline.in_a_language(spark, spark.createDataFrame(rows, "doc_id int, lang string, text string, source string"), "")
+    read = [r["doc_id"] for r in corpus_pipeline.mixed_by_source(spark, docs, "").collect()]
+    assert [read.count(i) for i in (30, 31, 32)] == [3, 3, 3]
+    assert 20 <= sum(i < 30 for i in read) < 30
+
+
 def pieces_of(sequences):
     return [{"sequence_id": s["sequence_id"], **piece.asDict()} for s in sequences for piece in s["pieces"]]
 
