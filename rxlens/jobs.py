@@ -90,7 +90,7 @@ def build_prescribing_fact(spark: SparkSession, data_dir: str, store: str | None
     """Build the monthly fact, write it partitioned by month, and return the stored rows."""
     ws = Workspace(spark, data_dir)
     store = store or scratch_location(spark, "store")
-    store_io.write_fact(ws.fact(), store)
+    store_io.write_fact(fact_ops.build_fact_by_month(ws.sources), store)
     return store_io.read_fact(spark, store)
 
 

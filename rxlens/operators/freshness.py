@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlens.functions.codes import landing_counts, landing_month_text, month_key, period_month
-from rxlens.operators.fact import build_fact, kept_lines
+from rxlens.operators.fact import build_fact_by_month, classified_lines, kept_lines, since
 from rxlens.operators.month_changes import month_changes
 from rxlens.operators.organisations import normalise_dates
 from rxlens.plans.broadcast import settle
@@ -85,7 +85,7 @@ def refresh_for_month(
     if not fresh:
         store_io.mark_refresh(spark, store, landed, complete=False)
         store_io.materialise(load_ods_mapping(ods), store_io.table_path(store, store_io.ODS_TABLE))
-        store_io.write_fact(build_fact(sources), store)
+        store_io.write_fact(build_fact_by_month(sources), store)
         store_io.mark_refresh(spark, store, landed, complete=True)
     return spark.createDataFrame(
         [(landed, stored, not fresh)], "landed_month string, stored_month string, rebuilt boolean"
@@ -99,7 +99,7 @@ def refresh_changed_months(spark: SparkSession, sources: Sources, store: str) ->
     stopped half-way leaves some months different, and the next one rewrites those.
     """
     stored = store_io.read_fact(spark, store) if store_io.fact_present(spark, store) else spark.createDataFrame([], PRESCRIBING)
-    changes = settle(month_changes(stored, build_fact(sources)))
+    changes = settle(month_changes(stored, classified_lines(since(sources.raw_rx), sources)))
     different = changes.where("action <> 'unchanged'").select("month").collect()
     upsert_months(spark, sources, store, [r["month"] for r in different])
     return changes
@@ -120,8 +120,7 @@ def upsert_months(spark: SparkSession, sources: Sources, store: str, months: lis
     months = sorted(set(months))
     periods = [m.year * 100 + m.month for m in months]
     listed = replace(sources, raw_rx=sources.raw_rx.where(F.col("period").isin(*periods)))
-    rebuilt = build_fact(listed)
-    store_io.by_month(rebuilt).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format("parquet").partitionBy(
+    build_fact_by_month(listed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format("parquet").partitionBy(
         "month"
     ).save(location)
     bounds = kept_lines(

@@ -31,19 +31,11 @@ def materialise(df: DataFrame, location: str, partition_by: list[str] | None = N
 def write_fact(fact: DataFrame, store: str) -> None:
     """Replace the stored fact, one folder per month.
 
-    Rows are range-partitioned by month first, so each write task
-    holds a contiguous slice of months and writes about one file, instead of
-    every task writing a small file into every month folder. With adaptive
-    execution the range sample is taken from the aggregation's shuffle output,
-    not from the raw lines.
+    ``fact`` should come ranged by month (``fact.build_fact_by_month``), so that
+    each write task holds a contiguous slice of months and writes about one
+    file, instead of every task writing a small file into every month folder.
     """
-    materialise(by_month(fact), table_path(store, FACT_TABLE), ["month"])
-
-
-def by_month(fact: DataFrame) -> DataFrame:
-    """The fact ranged by month, hospital and product, so that no month or hospital is bound to one task."""
-    keys = ["month", "hospital", "bnf_code"]
-    return fact.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    materialise(fact, table_path(store, FACT_TABLE), ["month"])
 
 
 def path_exists(spark: SparkSession, location: str) -> bool:

@@ -23,3 +23,19 @@ def test_the_fact_is_ranged_and_summed_in_one_shuffle(spark):
     fact = fact_by_month(spark.createDataFrame(rows, LINES))
     assert shuffles(fact) == 1
     assert sorted(r["items"] for r in fact.collect()) == [2] * 12
+
+
+def test_months_are_compared_in_one_shuffle_of_the_rows(spark):
+    month, other = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    default = "No Controlled Drug Status"
+    line = lambda month, category, quantity: (month, "p", "c", category, "x", "h", quantity, 1, Decimal(1))
+    # A missing category and the text shown for it give two rows that differ in quantity alone.
+    lines = spark.createDataFrame([line(m, c, q) for m in (month, other) for c, q in ((None, 1.0), (default, 2.0))], LINES)
+    stored = [(month, 2.0), (month, 1.0 + 1e-12), (other, 1.0), (other, 1.0)]
+    stored = spark.createDataFrame([(m, "p", "c", default, "x", "h", q, 1, Decimal(1)) for m, q in stored], schemas.PRESCRIBING)
+    changes = month_changes(stored.select(*schemas.FACT_COLUMNS), lines)
+    # The second shuffle carries one row a month and task.
+    assert shuffles(changes) == 2
+    assert {r["month"]: (r["action"], r["stored_items"], r["current_items"]) for r in changes.collect()} == {
+        month: ("unchanged", 2, 2), other: ("changed", 2, 2)
+    }
