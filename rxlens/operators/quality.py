@@ -13,6 +13,9 @@ from rxlens.plans.broadcast import bounded_broadcast, settle
 
 MEASURES = ["total_quantity", "total_items", "total_actual_cost"]
 
+# Lines whose distinct values one task holds.
+TASK_LINES = 500_000
+
 
 def raw_rx_validation(raw: DataFrame) -> DataFrame:
     """Raw lines that break at least one check, with the sorted names of the checks."""
@@ -33,8 +36,13 @@ def raw_rx_validation(raw: DataFrame) -> DataFrame:
 def duplicate_raw_rows(raw: DataFrame) -> DataFrame:
     """Distinct raw lines occurring more than once, nulls equal to nulls.
 
-    Grouping combines map-side, so a hot key costs one partial row per task.
+    Almost all lines differ, so adding up copies before the shuffle would only
+    hold them in memory twice. Lines are dealt to as many tasks as keep each
+    task's share the same size, however long the table is.
     """
+    # A double is no key here: grouping treats its zeros alike and would shuffle again.
+    exact = [c for c in RAW_COLUMNS if c != "total_quantity"]
+    raw = raw.repartition(1 + raw.count() // TASK_LINES, *exact)
     return raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 

@@ -39,3 +39,11 @@ def test_months_are_compared_in_one_shuffle_of_the_rows(spark):
     assert {r["month"]: (r["action"], r["stored_items"], r["current_items"]) for r in changes.collect()} == {
         month: ("unchanged", 2, 2), other: ("changed", 2, 2)
     }
+
+
+def test_tasks_that_look_for_repeated_lines_grow_in_number(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_LINES", 10, raising=False)
+    rows = [(202401, f"c{i % 99}", None, "h", 1.5, i % 99, None) for i in range(100)]
+    found = quality.duplicate_raw_rows(spark.createDataFrame(rows, schemas.RAW_RX))
+    assert shuffles(found) == 1 and found.rdd.getNumPartitions() == 11
+    assert [(r["bnf_code"], r["copies"]) for r in found.collect()] == [("c0", 2)]
