@@ -9,20 +9,20 @@ each request. They are dealt out once, and every share answers all requests.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlens.functions.text import heading, predecessor_line
 from rxlens.functions.text import predecessor_notice as notice_text
 from rxlens.operators.organisations import open_codes, open_orgs
-from rxlens.operators.report import sum_measures
-from rxlens.operators.scope import widen_with_predecessors
-from rxlens.operators.window_sums import best_products, hospitals_seen
+from rxlens.operators.scope import prefix_matches, widen_with_predecessors
+from rxlens.operators.window_sums import best_products, hospitals_counted, hospitals_seen, product_rows
+from rxlens.plans.broadcast import bounded_broadcast, settle
 
 ALL_GROUP = "*"
 RID = "request_id"
+# Rankings of one product that a task answers before its lines go to another task as well.
+PICKS_PER_TASK = 1_000
 
 
 def _list(c: str):
@@ -93,7 +93,8 @@ def valid_selection(requests: DataFrame, status: DataFrame) -> DataFrame:
 def with_scope_group(valid: DataFrame) -> DataFrame:
     """Adds ``scope_group``, which names the valid choices, so that equal selections share one scope.
 
-    Trusts decide alone; care boards also depend on the regions chosen.
+    Trusts decide alone; care boards also depend on the regions chosen. The
+    name is a digest, as the choices can be long and every scope row repeats it.
     """
     choices = lambda *lists: F.to_json(F.struct("level", *lists))
     group = (
@@ -101,7 +102,7 @@ def with_scope_group(valid: DataFrame) -> DataFrame:
         .when(F.col("level") == "icb", choices("valid_icbs", "valid_regions"))
         .when(F.col("level") == "region", choices("valid_regions"))
     )
-    return valid.withColumn("scope_group", F.coalesce(group, F.lit(ALL_GROUP)))
+    return valid.withColumn("scope_group", F.coalesce(F.md5(group), F.lit(ALL_GROUP)))
 
 
 def group_scopes(valid: DataFrame, status: DataFrame, edges: DataFrame) -> DataFrame:
@@ -147,85 +148,63 @@ def request_windows(requests: DataFrame, valid: DataFrame, default_start, defaul
     )
 
 
-def hospital_classes(matched: DataFrame) -> DataFrame:
-    """(hospital, class): hospitals of the same scope groups are one class, however many groups that is."""
-    groups = F.array_sort(F.collect_set("scope_group"))
-    return matched.groupBy("hospital").agg(F.xxhash64(groups).alias("class"))
+def hospital_kinds(hospitals: DataFrame, scopes: DataFrame) -> DataFrame:
+    """(hospital, codes): the scope codes that each hospital in any scope starts with, however many groups have them."""
+    matches = prefix_matches(hospitals, "hospital", settle(scopes.select("ods_code").distinct()))
+    return matches.groupBy("hospital").agg(F.array_sort(F.collect_set("ods_code")).alias("codes"))
 
 
-def class_groups(matched: DataFrame, classes: DataFrame) -> DataFrame:
-    """(class, scope_group): the groups of each class, read off one of its hospitals."""
-    one = classes.groupBy("class").agg(F.min("hospital").alias("hospital"))
-    return matched.join(one, "hospital").select("class", "scope_group")
+def kind_classes(kinds: DataFrame, scopes: DataFrame) -> DataFrame:
+    """(codes, class, groups): kinds of hospitals in the same scope groups are one class, numbered from 1."""
+    codes = kinds.select("codes").distinct().select("codes", F.explode("codes").alias("ods_code"))
+    grouped = codes.join(scopes, "ods_code").groupBy("codes").agg(F.array_sort(F.collect_set("scope_group")).alias("groups"))
+    grouped = settle(grouped)
+    # There are fewer classes than organisation codes and pairs of them, so one task can number them.
+    numbers = grouped.select("groups").distinct().withColumn("class", F.row_number().over(Window.orderBy("groups")))
+    return grouped.join(numbers, "groups").select("codes", "class", "groups")
 
 
-def _chosen(list_col: str, value_col: str):
-    """Whether the row's value is among the request's choices (false for nulls)."""
-    return F.coalesce(F.array_contains(_list(list_col), F.col(value_col)), F.lit(False))
+def _chosen_names(windows: DataFrame) -> DataFrame:
+    return windows.select(F.explode("bnf_names").alias("_name")).where("_name is not null").distinct()
 
 
-def chosen_names(windows: DataFrame) -> DataFrame:
-    return windows.select(F.explode("bnf_names").alias("bnf_name")).where("bnf_name is not null").distinct()
+def ask(lines: DataFrame, by: str, windows: DataFrame, members: DataFrame, answer, schema: str, shares: int) -> DataFrame:
+    """Answer all requests from ``lines``, dealt by the values of ``by`` into ``shares`` that meet every request.
+
+    ``answer`` is a function of ``rxlens.operators.window_sums``. Its rows also
+    say which filters the share found to be on (see ``agreed``).
+    """
+    known = windows.where("window_start is not null and window_end is not null")
+    request = F.struct(RID, "window_start", "window_end", "top_n", "sort_by", "cd_categories", "chapters", "bnf_names")
+    groups = known.groupBy("scope_group").agg(F.collect_list(request).alias("asked")).join(_group_classes(members), "scope_group")
+    dealt = groups.select("asked", "classes", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
+    # Lines without a value are spread, as no answer needs them together.
+    value = F.xxhash64(by, F.when(F.col(by).isNull(), F.struct("class", "month")))
+    # Lines in order of their value take far less room on their way.
+    rows = lines.sortWithinPartitions(by, "class", "month").withColumn("share", F.pmod(value, F.lit(shares)).cast("int"))
+    kind = windows.schema[RID].dataType.simpleString()
+    return rows.groupBy("share").cogroup(dealt.groupBy("share")).applyInArrow(answer, f"{RID} {kind}, narrowed int, named int, {schema}")
 
 
-def facets(lines: DataFrame, names: DataFrame, *keys: str) -> DataFrame:
-    """Distinct ``keys``, class, month, category and chapter, and the product's name where some request chose it."""
-    named = lines.join(names.withColumnRenamed("bnf_name", "_name"), F.col("bnf_name") == F.col("_name"), "left")
-    return named.select(*keys, "class", "month", "cd_category", "bnf_chapter", F.col("_name").alias("bnf_name")).distinct()
+def _group_classes(members: DataFrame) -> DataFrame:
+    return members.groupBy("scope_group").agg(F.array_sort(F.collect_list("class")).alias("classes"))
 
 
-def with_filters(windows: DataFrame, occurring: DataFrame, members: DataFrame) -> DataFrame:
-    """The requests' windows with the category, chapter and name lists that filter; the others are null.
+def agreed(answers: DataFrame) -> DataFrame:
+    """The answers of shares that found all filters on which are on for the request as a whole.
 
     A filter is on only when a choice occurs. A category choice counts when it
     occurs in the request's detail; a chapter choice when it occurs among rows
     that pass the category filter; a name choice when it occurs in the
     unfiltered detail. Because a row's own value always occurs, a row passes a
-    filter that is on exactly when its value is chosen. ``occurring`` comes from
-    ``facets``.
+    filter that is on exactly when its value is chosen.
     """
-    lists = ("cd_categories", "chapters", "bnf_names")
-    choosing = windows.where(" or ".join(f"size({c}) > 0" for c in lists))
-    asked = choosing.select(RID, F.col("scope_group").alias("_group"), "window_start", "window_end", *lists)
-    per_group = occurring.join(members, "class").drop("class").distinct()
-    within = (F.col("scope_group") == F.col("_group")) & F.col("month").between(F.col("window_start"), F.col("window_end"))
-    rows = per_group.join(asked, within).select(
-        RID, _chosen("cd_categories", "cd_category").alias("_in_cat"), _chosen("chapters", "bnf_chapter").alias("_in_ch"),
-        _chosen("bnf_names", "bnf_name").alias("_in_name"),
-    )
-    flags = rows.groupBy(RID).agg(
-        F.max("_in_cat").alias("_cat_on"),
-        F.max("_in_ch").alias("_ch_any"),
-        F.max(F.col("_in_ch") & F.col("_in_cat")).alias("_ch_in_cat"),
-        F.max("_in_name").alias("_name_on"),
-    )
-    flags = flags.withColumn("_ch_on", F.when(F.col("_cat_on"), F.col("_ch_in_cat")).otherwise(F.col("_ch_any")))
-    on = zip(lists, ("_cat_on", "_ch_on", "_name_on"))
-    return windows.join(flags, RID, "left").withColumns({c: F.when(F.col(flag), F.col(c)) for c, flag in on}).select(*windows.columns)
-
+    whole = Window.partitionBy(RID)
+    most = answers.withColumns({"_narrowed": F.max("narrowed").over(whole), "_named": F.max("named").over(whole)})
+    return most.where("narrowed = _narrowed and named = _named").drop("_narrowed", "_named")
 
-def ask(lines: DataFrame, by: str, asked: DataFrame, members: DataFrame, answer, schema: str, shares: int) -> DataFrame:
-    """Answer all requests from ``lines``, dealt by the values of ``by`` into ``shares`` that meet every request.
 
-    ``answer`` is a function of ``rxlens.operators.window_sums``.
-    """
-    known = asked.where("window_start is not null and window_end is not null")
-    request = F.struct(RID, "window_start", "window_end", "top_n", "sort_by", "cd_categories", "chapters", "bnf_names")
-    groups = known.groupBy("scope_group").agg(F.collect_list(request).alias("asked")).join(
-        members.groupBy("scope_group").agg(F.collect_list("class").alias("classes")), "scope_group"
-    )
-    dealt = groups.select("asked", "classes", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
-    rows = lines.withColumn("share", F.pmod(F.xxhash64(by), F.lit(shares)).cast("int"))
-    kind = asked.schema[RID].dataType.simpleString()
-    return rows.groupBy("share").cogroup(dealt.groupBy("share")).applyInArrow(answer, f"{RID} {kind}, {schema}")
-
-
-def _metric(sort_by):
-    """Ranking measure as one comparable type: cost for 'Cost', items otherwise."""
-    return F.when(sort_by == "Cost", F.col("actual_cost")).otherwise(F.col("items").cast("decimal(38,5)"))
-
-
-def top_products(lines: DataFrame, asked: DataFrame, members: DataFrame, max_n: int, shares: int) -> DataFrame:
+def top_products(lines: DataFrame, windows: DataFrame, members: DataFrame, max_n: int, shares: int) -> DataFrame:
     """Top ``top_n`` names of each request, ties by name; rank from 1.
 
     All lines of a name are in one share, so the best of each share hold the
@@ -233,82 +212,87 @@ def top_products(lines: DataFrame, asked: DataFrame, members: DataFrame, max_n:
     it as a literal lets Spark keep only that many rows per request in each task
     before the window's shuffle.
     """
-    named = sum_measures(lines.where("bnf_name is not null"), ["bnf_name", "class", "month", "cd_category", "bnf_chapter"])
-    best = ask(named, "bnf_name", asked, members, best_products, "bnf_name string, items bigint, units decimal(38,0)", shares)
-    totals = best.withColumn("actual_cost", (F.col("units") * F.lit(Decimal("0.00001"))).cast("decimal(38,5)"))
-    scored = totals.join(asked.select(RID, "top_n", "sort_by"), RID).withColumn("_metric", _metric(F.col("sort_by")))
-    w = Window.partitionBy(RID).orderBy(F.col("_metric").desc(), F.col("bnf_name").asc())
+    measured = lines.select(
+        "bnf_name", "class", "month", "cd_category", "bnf_chapter",
+        F.col("total_items").alias("items"), F.col("total_actual_cost").alias("actual_cost"),
+    )
+    best = ask(measured, "bnf_name", windows, members, best_products, "bnf_name string, items bigint, actual_cost decimal(38,5)", shares)
+    is_cost = F.col("sort_by") == "Cost"
+    metric = F.when(is_cost, F.col("actual_cost")).otherwise(F.col("items").cast("decimal(38,5)"))
+    scored = best.join(windows.select(RID, "top_n", "sort_by"), RID)
+    # A share without a product for a request sends a null name, which only tells its filters.
+    w = Window.partitionBy(RID, "narrowed", "named").orderBy(F.col("bnf_name").isNull(), metric.desc(), F.col("bnf_name").asc())
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(max_n))
-    return ranked.where(F.col("rank") <= F.col("top_n")).select(
+    return agreed(ranked).where((F.col("rank") <= F.col("top_n")) & F.col("bnf_name").isNotNull()).select(
         RID, F.col("rank").cast("int").alias("rank"), "bnf_name", "items", "actual_cost"
     )
 
 
-def hospitals_shown(lines: DataFrame, names: DataFrame, labels: DataFrame, asked: DataFrame, members: DataFrame, shares: int) -> DataFrame:
+def _displayed(lines: DataFrame, labels: DataFrame, windows: DataFrame) -> DataFrame:
+    """What decides about a line's hospital being shown; the product's name only where some request chose it."""
+    shown = lines.join(labels.select("hospital", "display"), "hospital")
+    shown = shown.join(F.broadcast(_chosen_names(windows)), F.col("bnf_name") == F.col("_name"), "left")
+    return shown.select(F.col("display").alias("hospital"), "class", "month", "cd_category", "bnf_chapter", F.col("_name").alias("bnf_name"))
+
+
+def hospitals_shown(lines: DataFrame, labels: DataFrame, windows: DataFrame, members: DataFrame, counts: DataFrame, shares: int) -> DataFrame:
     """(request_id, hospital): every display name in a request's filtered detail, once."""
-    shown = lines.join(labels.select("hospital", "display"), "hospital").drop("hospital").withColumnRenamed("display", "hospital")
-    shown = facets(shown.where("hospital is not null"), names, "hospital")
-    return ask(shown, "hospital", asked, members, hospitals_seen, "hospital string", shares)
+    seen = ask(_displayed(lines, labels, windows), "hospital", windows, members, hospitals_seen, "hospital string", shares)
+    filters = F.broadcast(counts.select(RID, "narrowed", "named"))
+    return seen.join(filters, [RID, "narrowed", "named"]).select(RID, "hospital")
 
 
-def trust_counts(shown: DataFrame, requests: DataFrame) -> DataFrame:
-    """How many hospitals each request shows; ``shown`` names each of them once."""
-    counted = shown.groupBy(RID).agg(F.count("hospital").alias("trust_count"))
-    out = requests.select(RID).join(counted, RID, "left").select(
-        RID, F.coalesce(F.col("trust_count"), F.lit(0)).cast("bigint").alias("trust_count")
+def trust_counts(lines: DataFrame, labels: DataFrame, windows: DataFrame, members: DataFrame, shares: int) -> DataFrame:
+    """How many hospitals each request shows, and which filters are on for it."""
+    counted = ask(_displayed(lines, labels, windows), "hospital", windows, members, hospitals_counted, "hospitals bigint", shares)
+    counted = agreed(counted.groupBy(RID, "narrowed", "named").agg(F.sum("hospitals").alias("hospitals")))
+    return windows.select(RID).join(counted, RID, "left").select(
+        RID, F.coalesce("hospitals", F.lit(0)).cast("bigint").alias("trust_count"), "narrowed", "named"
     )
-    return out.withColumn("single_trust", F.col("trust_count") == 1)
 
 
-def ranked_products(top: DataFrame, counts: DataFrame, asked: DataFrame) -> DataFrame:
-    """The ranked products of requests spanning several trusts, each with its request's scope, window and filters."""
-    several = counts.where(F.col("trust_count") != 1).select(RID)
-    settings = asked.select(RID, "scope_group", "window_start", "window_end", "sort_by", "cd_categories", "chapters")
-    return top.select(RID, F.col("rank").alias("product_rank"), "bnf_name").join(several, RID, "left_semi").join(settings, RID)
+def ranked_products(top: DataFrame, counts: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ranked products of requests spanning several trusts, each with its request's scope, window and filters that are on."""
+    on = {"cd_categories": "narrowed >= 2", "chapters": "narrowed % 2 = 1"}
+    several = counts.where(F.col("trust_count") != 1).join(windows, RID).select(
+        RID, "scope_group", "window_start", "window_end", "sort_by", *[F.when(F.expr(is_on), F.col(c)).alias(c) for c, is_on in on.items()]
+    )
+    return top.select(RID, F.col("rank").alias("product_rank"), "bnf_name").join(several, RID)
 
 
-def trust_breakdown(lines: DataFrame, picks: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
+def trust_breakdown(lines: DataFrame, picks: DataFrame, members: DataFrame, labels: DataFrame, shares: int) -> DataFrame:
     """Each ranked product's detail rows per request spanning several trusts, largest first.
 
-    ``picks`` comes from ``ranked_products``. Only lines of ranked products are
-    summed, and they meet only the requests that rank them.
+    ``picks`` comes from ``ranked_products``. The lines of a product meet the
+    requests that rank it in one task, or in a few if very many do. The rows
+    leave it ranked, so they are neither shuffled nor sorted again.
     """
-    ranked_lines = lines.join(picks.select("bnf_name").distinct(), "bnf_name", "left_semi")
-    base = sum_measures(ranked_lines, ["month", "bnf_name", "hospital", "class", "cd_category", "bnf_chapter"])
-    passes = lambda chosen, value: F.col(chosen).isNull() | _chosen(chosen, value)
-    rows = base.join(picks, "bnf_name").join(members, ["scope_group", "class"]).where(
-        F.col("month").between(F.col("window_start"), F.col("window_end"))
-        & passes("cd_categories", "cd_category") & passes("chapters", "bnf_chapter")
-    )
-    detail = rows.groupBy(RID, "product_rank", "sort_by", "bnf_name", "hospital", "cd_category", "bnf_chapter").agg(
-        F.sum("actual_cost").cast("decimal(38,5)").alias("actual_cost"), F.sum("items").cast("bigint").alias("items")
-    )
-    detail = detail.join(labels.select("hospital", "display"), "hospital").drop("hospital").withColumnRenamed("display", "hospital")
-    is_cost = F.col("sort_by") == "Cost"
-    # The request's measure first, the other measure third.
-    ordered = detail.withColumns(
-        {
-            "_k1": _metric(F.col("sort_by")),
-            "_k3": F.when(is_cost, F.col("items").cast("decimal(38,5)")).otherwise(F.col("actual_cost")),
-        }
-    )
-    w = Window.partitionBy(RID, "product_rank").orderBy(
-        F.col("_k1").desc_nulls_last(), F.col("hospital").asc_nulls_last(), F.col("_k3").desc_nulls_last(),
-        F.col("cd_category").asc_nulls_last(), F.col("bnf_chapter").asc_nulls_last(),
+    nth = F.row_number().over(Window.partitionBy("bnf_name").orderBy("scope_group", RID)) - 1
+    picks = settle(picks.withColumn("part", F.floor(nth / PICKS_PER_TASK).cast("int")))
+    share = F.pmod(F.xxhash64("bnf_name", "part"), F.lit(shares)).cast("int").alias("share")
+    parts = bounded_broadcast(picks.select("bnf_name", share).distinct())
+    rows = lines.join(parts, "bnf_name").join(labels.select("hospital", "display"), "hospital").select(
+        "share", "bnf_name", "hospital", "display", "class", "month", "cd_category", "bnf_chapter",
+        F.col("total_items").alias("items"), F.col("total_actual_cost").alias("actual_cost"),
     )
-    ranked = ordered.withColumn("row_rank", F.row_number().over(w).cast("int"))
-    return ranked.select(
-        RID, "product_rank", "bnf_name", "row_rank", "hospital", "cd_category", "bnf_chapter", "actual_cost", "items"
+    pick = F.struct(RID, "product_rank", "bnf_name", "window_start", "window_end", "sort_by", "cd_categories", "chapters")
+    asked = picks.groupBy("scope_group", share).agg(F.collect_list(pick).alias("asked")).join(_group_classes(members), "scope_group")
+    both = rows.sortWithinPartitions("bnf_name", "hospital").unionByName(asked.drop("scope_group"), allowMissingColumns=True)
+    kind = picks.schema[RID].dataType.simpleString()
+    return both.groupBy("share").applyInArrow(
+        product_rows,
+        f"{RID} {kind}, product_rank int, bnf_name string, row_rank int, hospital string, cd_category string, "
+        "bnf_chapter string, actual_cost decimal(38,5), items bigint",
     )
 
 
-def monthly_trend(base: DataFrame, matched: DataFrame, windows: DataFrame) -> DataFrame:
+def monthly_trend(base: DataFrame, members: DataFrame, windows: DataFrame) -> DataFrame:
     """Items and cost per request and month over all history of its scope.
 
-    ``base`` holds lines pre-summed per hospital and month, so the fan-out to
-    scope groups and requests multiplies only those small partial sums.
+    ``base`` holds lines pre-summed per class of hospitals and month, so the
+    fan-out to scope groups and requests multiplies only those small partial sums.
     """
-    per_group = base.join(matched, "hospital").groupBy("scope_group", "month").agg(
+    per_group = base.join(members, "class").groupBy("scope_group", "month").agg(
         F.sum("items").cast("bigint").alias("items"), F.sum("actual_cost").cast("decimal(38,5)").alias("actual_cost")
     )
     return windows.select(RID, "scope_group").join(per_group, "scope_group").select(RID, "month", "items", "actual_cost")

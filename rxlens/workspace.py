@@ -33,7 +33,7 @@ from rxlens.sources import store as store_io
 from rxlens.sources import tables
 
 # Dispensing lines that one task holds while it answers all requests.
-SHARE_LINES = 250_000
+SHARE_LINES = 500_000
 
 
 class Workspace:
@@ -252,14 +252,6 @@ class RequestSet:
             "cd_categories", "chapters", "bnf_names",
         )
 
-    @cached_property
-    def matched(self) -> DataFrame:
-        pairs = scope_ops.hospitals_in_scope(self.ws.raw_hospitals, self.scopes, ["scope_group"])
-        return bounded_broadcast(settle(pairs))
-
-    def _lines_in_scope(self) -> DataFrame:
-        return scope_ops.in_scope(self.ws.lines(), self.matched)
-
     @cached_property
     def _window_stats(self):
         """Earliest window start, latest window end and largest ranking size, in one lookup."""
@@ -278,13 +270,23 @@ class RequestSet:
     def max_n(self) -> int:
         return int(self._window_stats["n"] or 0)
 
+    @cached_property
+    def _kinds(self) -> DataFrame:
+        return settle(request_ops.hospital_kinds(self.ws.raw_hospitals, self.scopes))
+
+    @cached_property
+    def _kind_classes(self) -> DataFrame:
+        return settle(request_ops.kind_classes(self._kinds, self.scopes))
+
     @cached_property
     def classes(self) -> DataFrame:
-        return bounded_broadcast(settle(request_ops.hospital_classes(self.matched)))
+        """(hospital, class) of every hospital in some request's scope."""
+        return bounded_broadcast(settle(self._kinds.join(self._kind_classes, "codes").select("hospital", "class")))
 
     @cached_property
     def members(self) -> DataFrame:
-        return bounded_broadcast(settle(request_ops.class_groups(self.matched, self.classes)))
+        """(class, scope_group): the scope groups that hold each class of hospitals."""
+        return self._kind_classes.select("class", "groups").distinct().select("class", F.explode("groups").alias("scope_group"))
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -292,42 +294,34 @@ class RequestSet:
         lines = self.ws.lines(*self.period_range).join(self.classes, "hospital")
         return lines.withColumn("cd_category", F.coalesce(F.col("_raw_category"), F.lit(NO_CD_STATUS)))
 
-    @cached_property
-    def chosen_names(self) -> DataFrame:
-        return bounded_broadcast(settle(request_ops.chosen_names(self.windows)))
-
-    @cached_property
-    def asked(self) -> DataFrame:
-        """The requests' windows with the product filters that are on."""
-        occurring = request_ops.facets(self.lines, self.chosen_names)
-        return settle(request_ops.with_filters(self.windows, occurring, self.members))
-
     @cached_property
     def shares(self) -> int:
         return 1 + self.ws.line_count // SHARE_LINES
 
     @cached_property
     def top(self) -> DataFrame:
-        return settle(request_ops.top_products(self.lines, self.asked, self.members, self.max_n, self.shares))
+        return settle(request_ops.top_products(self.lines, self.windows, self.members, self.max_n, self.shares))
 
     @cached_property
-    def shown(self) -> DataFrame:
-        """Every display name in each request's filtered detail."""
-        return request_ops.hospitals_shown(self.lines, self.chosen_names, self.ws.labels, self.asked, self.members, self.shares)
+    def counts(self) -> DataFrame:
+        return settle(request_ops.trust_counts(self.lines, self.ws.labels, self.windows, self.members, self.shares))
 
     @cached_property
-    def counts(self) -> DataFrame:
-        return settle(request_ops.trust_counts(self.shown, self.requests))
+    def shown(self) -> DataFrame:
+        """Every display name in each request's filtered detail."""
+        return request_ops.hospitals_shown(self.lines, self.ws.labels, self.windows, self.members, self.counts, self.shares)
 
     @cached_property
     def breakdown(self) -> DataFrame:
-        picks = bounded_broadcast(settle(request_ops.ranked_products(self.top, self.counts, self.asked)))
-        return request_ops.trust_breakdown(self.lines, picks, self.members, self.ws.labels)
+        picks = request_ops.ranked_products(self.top, self.counts, self.windows)
+        return request_ops.trust_breakdown(self.lines, picks, self.members, self.ws.labels, self.shares)
 
     @cached_property
     def trend(self) -> DataFrame:
-        base = trend_ops.hospital_month_sums(self._lines_in_scope())
-        return request_ops.monthly_trend(base, self.matched, self.windows)
+        base = self.ws.lines().join(self.classes, "hospital").groupBy("class", "month").agg(
+            F.sum("total_items").alias("items"), F.sum("total_actual_cost").alias("actual_cost")
+        )
+        return request_ops.monthly_trend(base, self.members, self.windows)
 
     @cached_property
     def notice(self) -> DataFrame:
