@@ -56,3 +56,15 @@ def test_scope_without_broadcast_gives_the_same_rows(spark, data_root):
         assert as_multiset([tuple(r) for r in over_bound.collect()]) == within
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_dictionaries_over_the_file_size_limit_do_not_shuffle_the_lines(spark, data_root):
+    from rxlens.workspace import Workspace
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(Workspace(spark, os.path.join(data_root, "sf0.001")).lines())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert text.count("BroadcastHashJoin") and "SortMergeJoin" not in text
