@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlens.functions.codes import generic_code
+from rxlens.operators.profiles import most_alike
 from rxlens.plans.broadcast import settle
 
 # Characters of a product code that name its chemical substance.
 CHEMICAL = 9
+# Trusts of a block, on average: two blocks of profiles fit in a task.
+BLOCK_TRUSTS = 8_000
 
 
 def trust_peers(lines: DataFrame, matched: DataFrame, n: int = 10) -> DataFrame:
@@ -17,9 +20,8 @@ def trust_peers(lines: DataFrame, matched: DataFrame, n: int = 10) -> DataFrame:
 
     ``lines`` are classified lines, and ``matched`` pairs each trust with the
     hospitals in its scope. Likeness is the cosine between the trusts' items per
-    chemical. An index from chemicals to trusts brings only those together that
-    share one, and items are whole numbers, so a pair has one similarity,
-    whichever way it is read.
+    chemical. Trusts are dealt into blocks, and each two blocks meet in one task,
+    which compares their trusts and passes on only the best peers of each.
     """
     chemical = F.substring("bnf_code", 1, CHEMICAL).alias("chemical")
     sums = [F.sum("total_items").alias("items"), F.sum("total_actual_cost").alias("cost")]
@@ -29,19 +31,15 @@ def trust_peers(lines: DataFrame, matched: DataFrame, n: int = 10) -> DataFrame:
 
     per_item = F.try_divide(F.sum("cost").cast("double"), F.sum("items").cast("double"))
     costs = use.groupBy("trust").agg(per_item.alias("cost_per_item"))
-    index = use.where("items > 0").select("trust", "chemical", F.col("items").cast("decimal(19,0)").alias("items"))
-    lengths = index.groupBy("trust").agg(F.sum(F.col("items") * F.col("items")).cast("double").alias("length"))
-
-    a, b = index.alias("a"), index.alias("b")
-    shared = a.join(b, (F.col("a.chemical") == F.col("b.chemical")) & (F.col("a.trust") < F.col("b.trust")))
-    dots = shared.groupBy(F.col("a.trust").alias("one"), F.col("b.trust").alias("other")).agg(
-        F.sum(F.col("a.items") * F.col("b.items")).cast("double").alias("dot")
+    index = use.where("items > 0").select("trust", "chemical", "items")
+    blocks = 1 + costs.count() // BLOCK_TRUSTS
+    block = F.pmod(F.xxhash64("trust"), F.lit(blocks)).cast("int")
+    # Profiles in order of their chemicals take far less room on their way.
+    dealt = index.sortWithinPartitions("chemical", "trust").select(
+        "*", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("met")
     )
-    norm = lambda name: lengths.select(F.col("trust").alias(name), F.col("length").alias(f"{name}_length"))
-    cosine = F.col("dot") / (F.sqrt("one_length") * F.sqrt("other_length"))
-    alike = dots.join(norm("one"), "one").join(norm("other"), "other").select("one", "other", F.round(cosine, 6).alias("similarity"))
-    both = F.array(*[F.struct(F.col(x).alias("trust"), F.col(y).alias("peer")) for x, y in (("one", "other"), ("other", "one"))])
-    pairs = alike.where("similarity > 0").select("similarity", F.inline(both))
+    meeting = dealt.withColumns({"one": F.least("block", "met"), "other": F.greatest("block", "met")}).drop("met")
+    pairs = meeting.groupBy("one", "other").applyInArrow(lambda rows: most_alike(rows, n), "trust string, peer string, similarity double")
 
     best = Window.partitionBy("trust").orderBy(F.desc("similarity"), "peer")
     ranked = pairs.withColumn("peer_rank", F.row_number().over(best)).where(F.col("peer_rank") <= n)

@@ -168,6 +168,12 @@ def test_trust_peers(spark, folder):
     assert not got
 
 
+def test_trust_peers_are_the_same_in_any_number_of_blocks(spark, folder, monkeypatch):
+    whole = {tuple(r) for r in jobs.trust_peers(spark, folder).collect()}
+    monkeypatch.setattr("rxlens.operators.comparison.BLOCK_TRUSTS", 4)
+    assert {tuple(r) for r in jobs.trust_peers(spark, folder).collect()} == whole
+
+
 def test_every_level_equals_its_own_trend(spark, folder):
     got = defaultdict(set)
     for r in jobs.monthly_totals_every_level(spark, folder).collect():
