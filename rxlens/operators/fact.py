@@ -196,9 +196,11 @@ def fact_by_month(lines: DataFrame) -> DataFrame:
 
     No month or hospital is bound to one task. The lines themselves are ranged,
     and each task sums its own, so they are shuffled once and not again as sums.
+    Sorted by product, they repeat its texts in a row and take far less room on their way.
     """
     keys = ["month", "hospital", "bnf_code"]
-    return aggregate_fact(lines.repartitionByRange(*keys)).sortWithinPartitions(*keys)
+    by_product = lines.sortWithinPartitions("bnf_code", "bnf_name", "month", "hospital")
+    return aggregate_fact(by_product.repartitionByRange(*keys)).sortWithinPartitions(*keys)
 
 
 def build_fact_by_month(sources: Sources) -> DataFrame:

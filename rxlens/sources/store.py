@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxlens.session import shuffles_freed
 from rxlens.sources import schemas
 
 FACT_TABLE = "prescribing"
@@ -22,10 +23,11 @@ def table_path(store: str, table: str) -> str:
 
 def materialise(df: DataFrame, location: str, partition_by: list[str] | None = None) -> None:
     """Replace a stored table in full."""
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = df.write.mode("overwrite").format("parquet").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(location)
+    with shuffles_freed(df.sparkSession):
+        writer.save(location)
 
 
 def write_fact(fact: DataFrame, store: str) -> None:

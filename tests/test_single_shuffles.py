@@ -25,6 +25,12 @@ def test_the_fact_is_ranged_and_summed_in_one_shuffle(spark):
     assert sorted(r["items"] for r in fact.collect()) == [2] * 12
 
 
+def test_lines_of_a_product_travel_together_to_the_fact(spark):
+    lines = [(dt.date(2024, 1 + i % 9, 1), f"product {i * 7919 % 500}", f"code {i * 7919 % 500}", None, "x", f"h{i % 11}", 1.0, 1, Decimal(1)) for i in range(5000)]
+    plan = fact_by_month(spark.createDataFrame(lines, LINES))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [bnf_code#" in plan.split("Exchange rangepartitioning")[1]
+
+
 def test_months_are_compared_in_one_shuffle_of_the_rows(spark):
     month, other = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
     default = "No Controlled Drug Status"
